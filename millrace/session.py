@@ -65,3 +65,28 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Zips the package once per session and adds it with ``addPyFile``; a
+    deployment that installs the package on every node does not need this.
+    """
+    import zipfile
+
+    import millrace
+
+    marker = "spark.millrace.shipped"
+    if spark.conf.get(marker, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(millrace.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="millrace-pkg-"), "millrace.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(marker, "true")
