@@ -235,3 +235,9 @@ def score_images_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "score-job")
     return score_job(spark, "warehouse", "text", os.path.join(data_dir, "images.parquet"),
                      os.path.join(work, "scores"), work)
+
+
+def score_lines(lines: DataFrame, dim: int, loader=None) -> DataFrame:
+    """Parse ``key:v0,...`` lines at width ``dim``, keep the valid ones and score them."""
+    valid, _ = records.parse_keyed_lines(lines, dim, keep=())
+    return scoring.widen_scores(scoring.batch_score(valid, loader or scoring.FixedModelLoader(dim), dim))

@@ -6,9 +6,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import format_count, initial_between
 from millrace.operators import sketches
 from millrace.operators import text as ops
 from millrace.sources.tables import read_table
@@ -94,3 +96,24 @@ TOP_WORDS_SQL = (
     + _duck_words("value", "text_lines")
     + ") GROUP BY word) ORDER BY n DESC, word LIMIT 100"
 )
+
+
+def text_report(spark: SparkSession, pattern: str, words_out: str, initials_out: str) -> DataFrame:
+    """The whole text-statistics job over text files matching ``pattern``.
+
+    Lines are tokenized once: the per-word counts are kept and feed both
+    outputs, the a-to-f words and the initials of all words, each written as
+    ``key: n`` text lines. Returns ``output, line`` for every written line.
+    """
+    lines = spark.read.text(pattern)
+    counts = ops.all_word_counts(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        words = counts.where(initial_between(F.col("word"))).select(format_count(F.col("word"), F.col("n")).alias("value"))
+        initials = ops.initials_from_counts(counts).select(format_count(F.col("initial"), F.col("n")).alias("value"))
+        words.write.text(words_out)
+        initials.write.text(initials_out)
+    finally:
+        counts.unpersist()
+    return spark.read.text(words_out).select(F.lit("words").alias("output"), F.col("value").alias("line")).unionByName(
+        spark.read.text(initials_out).select(F.lit("initials").alias("output"), F.col("value").alias("line"))
+    )
