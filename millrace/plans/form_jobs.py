@@ -66,3 +66,37 @@ def part_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output partition 0 or 1 of each part from the first character of its type."""
     parts = read_table(spark, data_dir, "part").select("p_partkey", "p_type")
     return parts.select("p_partkey", route_code(F.col("p_type")).alias("route"))
+
+
+# DuckDB statements over the same tables that state what the form jobs return.
+_DUCK_LETTERS = "regexp_full_match({c}, '[A-Za-z \\t\\n\\v\\f\\r]+')"
+
+
+def _duck_passes(col: str) -> str:
+    return f"coalesce({_DUCK_LETTERS.format(c=col)}, false)"
+
+
+VALIDATE_ROWS_SQL = (
+    f"SELECT request_id, name, fav_fruit, {_duck_passes('name')} AND {_duck_passes('fav_fruit')} AS accepted FROM form_posts"
+)
+
+PART_VALIDATE_SQL = (
+    f"SELECT p_partkey, 'p_name' AS field, {_duck_passes('p_name')} AS accepted FROM part "
+    f"UNION ALL SELECT p_partkey, 'p_brand' AS field, {_duck_passes('p_brand')} AS accepted FROM part"
+)
+
+PART_ROUTE_SQL = (
+    "SELECT p_partkey, CAST(CASE WHEN length(p_type) > 0 AND substr(p_type, 1, 1) < 'N' THEN 0 ELSE 1 END AS INTEGER) AS route "
+    "FROM part"
+)
+
+APPEND_WITH_IDS_SQL = f"""
+WITH accepted AS (
+  SELECT DISTINCT request_id, received_at, name, fav_fruit FROM form_posts
+  WHERE {_duck_passes('name')} AND {_duck_passes('fav_fruit')}
+)
+SELECT id, name, fav_fruit FROM persons
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM persons) + row_number() OVER (ORDER BY received_at, request_id) AS id, name, fav_fruit
+FROM accepted
+"""

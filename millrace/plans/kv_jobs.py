@@ -73,3 +73,29 @@ def blob_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = messages.select(F.lit(1).alias("namespace"), "key", "value", F.col("offset").alias("seq"))
     exported = export_store(spark, writes, os.path.join(work, "files"))
     return exported.select(F.col("key").alias("path"), "length", "md5")
+
+
+# DuckDB statements over the same tables that state what the key-value jobs return.
+KV_LATEST_SQL = "SELECT namespace, key, arg_max(value, seq) AS value, max(seq) AS seq FROM kv_writes GROUP BY namespace, key"
+
+KV_LOOKUP_SQL = """
+WITH latest AS (SELECT namespace, key, arg_max(value, seq) AS value FROM kv_writes GROUP BY namespace, key),
+     lookups AS (SELECT CAST(ns AS INTEGER) AS namespace, key FROM (SELECT DISTINCT key FROM kv_writes), (VALUES (0), (1)) v(ns))
+SELECT l.namespace, l.key, s.value FROM lookups l LEFT JOIN latest s ON l.namespace = s.namespace AND l.key = s.key
+"""
+
+EVENTS_KV_LATEST_SQL = """
+SELECT user_id, event_id, ts, event_type, value, props FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, event_id DESC NULLS LAST,
+         event_type DESC NULLS LAST, value DESC NULLS LAST, props DESC NULLS LAST) AS rn
+  FROM events WHERE user_id IS NOT NULL) WHERE rn = 1
+"""
+
+BLOB_INGEST_SQL = "SELECT path AS key, content AS value, CAST(octet_length(content) AS BIGINT) AS length FROM blob_files"
+
+BLOB_EXPORT_SQL = """
+SELECT key, CAST(octet_length(value) AS BIGINT) AS length, md5(value) AS md5
+FROM (SELECT key, arg_max(value, seq) AS value FROM kv_writes WHERE namespace = 1 GROUP BY key)
+"""
+
+BLOB_ROUNDTRIP_SQL = "SELECT path, CAST(octet_length(content) AS BIGINT) AS length, md5(content) AS md5 FROM blob_files"

@@ -126,3 +126,31 @@ def events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "events-topics")
     topics.publish(events_as_messages(events), out)
     return events_from_messages(topics.read_topics(spark, out))
+
+
+# DuckDB statements over the same tables that state what the message jobs return.
+DEDUPE_MESSAGES_SQL = "SELECT DISTINCT key, value, topic, partition, \"offset\", timestamp FROM topic_messages"
+
+ROUTE_BY_INITIAL_SQL = """
+SELECT partition, "offset", name,
+       CAST(CASE WHEN length(name) > 0 AND substr(name, 1, 1) < 'N' THEN 0 ELSE 1 END AS INTEGER) AS route
+FROM (SELECT DISTINCT partition, "offset", decode(value) AS name FROM topic_messages WHERE topic = 'names')
+"""
+
+CONSOLE_LINES_TO_MESSAGES_SQL = """
+SELECT partition, "offset", substr(line, 1, instr(line, ',') - 1) AS key, substr(line, instr(line, ',') + 1) AS value
+FROM (SELECT DISTINCT partition, "offset", decode(value) AS line FROM topic_messages WHERE topic = 'console')
+WHERE instr(line, ',') > 0
+"""
+
+TOPIC_HEAD_SQL = """
+SELECT partition, "offset", decode(value) AS value_text
+FROM (SELECT DISTINCT partition, "offset", value FROM topic_messages WHERE topic = 'names')
+ORDER BY "offset", partition LIMIT 10
+"""
+
+EVENTS_TO_TOPIC_SQL = """
+SELECT event_type AS topic, CAST(((user_id % 3) + 3) % 3 AS INTEGER) AS partition, CAST(user_id AS VARCHAR) AS key_text,
+       event_id, ts, user_id, event_type, value, props
+FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL
+"""

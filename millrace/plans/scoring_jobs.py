@@ -241,3 +241,118 @@ def score_lines(lines: DataFrame, dim: int, loader=None) -> DataFrame:
     """Parse ``key:v0,...`` lines at width ``dim``, keep the valid ones and score them."""
     valid, _ = records.parse_keyed_lines(lines, dim, keep=())
     return scoring.widen_scores(scoring.batch_score(valid, loader or scoring.FixedModelLoader(dim), dim))
+
+
+# DuckDB statements over the same tables that state what the scoring jobs return.
+_DUCK_WS = "' ' || chr(9) || chr(13) || chr(10)"
+_DUCK_FIELD = r"[ \t\r\n]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*"
+
+
+def _duck_floats(fields: str) -> str:
+    return f"list_transform({fields}, lambda x: CAST(trim(x, {_DUCK_WS}) AS FLOAT))"
+
+
+def _duck_all_numbers(fields: str) -> str:
+    return f"list_bool_and(list_transform({fields}, lambda x: regexp_full_match(x, '{_DUCK_FIELD}')))"
+
+
+def duck_checked_lines(table: str, dim: int) -> str:
+    """Keyed lines with ``key``, ``fields`` and the first failing check as ``reason``."""
+    return f"""
+SELECT path, line_no, value, payload, fields,
+  CASE WHEN colons = 1 AND regexp_full_match(k, '[+-]?[0-9]+') THEN TRY_CAST(k AS BIGINT) END AS key,
+  CASE WHEN trim(value, {_DUCK_WS}) = '' THEN 'empty'
+       WHEN colons <> 1 THEN 'colon'
+       WHEN NOT regexp_full_match(k, '[+-]?[0-9]+') OR TRY_CAST(k AS BIGINT) IS NULL THEN 'key'
+       WHEN len(fields) <> {dim} THEN 'width'
+       WHEN NOT {_duck_all_numbers('fields')} THEN 'number'
+  END AS reason
+FROM (SELECT path, line_no, value, colons, k, payload, string_split(payload, ',') AS fields FROM (
+  SELECT path, line_no, value,
+         length(value) - length(replace(value, ':', '')) AS colons,
+         trim(split_part(value, ':', 1), {_DUCK_WS}) AS k,
+         split_part(value, ':', 2) AS payload
+  FROM {table}))
+"""
+
+
+def duck_logits(features: str, dim: int) -> str:
+    """The fixed model's ten logits of a feature list."""
+    return (
+        f"list_transform(range({scoring.CLASSES}), lambda j: list_sum(list_transform(range({dim}), "
+        f"lambda i: CAST({features}[i + 1] AS DOUBLE) * ((((i * 7 + j * 13) % 17) - 8) / 8.0))))"
+    )
+
+
+def duck_softmax(z: str) -> str:
+    return f"list_transform({z}, lambda v: exp(v) / list_sum(list_transform({z}, lambda u: exp(u))))"
+
+
+def duck_widened(keyed_features: str, dim: int) -> str:
+    """``imageKey, pred0..`` from a statement giving ``key, features``."""
+    preds = ", ".join(f"s[{i + 1}] AS pred{i}" for i in range(scoring.CLASSES))
+    return (
+        f"SELECT imageKey, {preds} FROM (SELECT key AS imageKey, {duck_softmax('z')} AS s FROM "
+        f"(SELECT key, {duck_logits('features', dim)} AS z FROM ({keyed_features})))"
+    )
+
+
+def duck_valid_images(table: str, dim: int) -> str:
+    return f"""
+SELECT key, CASE WHEN problem IS NULL THEN {_duck_floats('fields')} END AS features, problem FROM (
+  SELECT key, fields,
+    CASE WHEN image IS NULL THEN 'null' WHEN len(fields) <> {dim} THEN 'width'
+         WHEN NOT {_duck_all_numbers('fields')} THEN 'number' END AS problem
+  FROM (SELECT key, image, string_split(image, ',') AS fields FROM {table}))
+"""
+
+
+PARSE_KEYED_LINES_SQL = (
+    f"SELECT path, line_no, key, {_duck_floats('fields')} AS features FROM ({duck_checked_lines('image_lines', IMAGE_DIM)}) "
+    "WHERE reason IS NULL"
+)
+
+REJECT_KEYED_LINES_SQL = (
+    f"SELECT path, line_no, value, reason FROM ({duck_checked_lines('image_lines', IMAGE_DIM)}) WHERE reason IS NOT NULL"
+)
+
+FEATURE_VECTORS_SQL = duck_valid_images("images", IMAGE_DIM)
+
+BATCH_SCORE_SQL = (
+    f"SELECT key, {duck_softmax('z')} AS scores FROM (SELECT vec_id AS key, {duck_logits('embedding', EMBEDDING_DIM)} AS z "
+    f"FROM embeddings WHERE len(embedding) = {EMBEDDING_DIM} AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL)))"
+)
+
+SCORE_IMAGES_SQL = duck_widened(
+    f"SELECT key, features FROM ({duck_valid_images('images', IMAGE_DIM)}) WHERE problem IS NULL", IMAGE_DIM
+)
+
+SCORE_LINES_SQL = duck_widened(
+    f"SELECT key, {_duck_floats('fields')} AS features FROM ({duck_checked_lines('image_lines', IMAGE_DIM)}) "
+    "WHERE reason IS NULL",
+    IMAGE_DIM,
+)
+
+VALID_REQUEST_LINES_SQL = (
+    f"SELECT key, trim(payload, {_DUCK_WS}) AS image FROM ({duck_checked_lines('image_lines', IMAGE_DIM)}) "
+    "WHERE reason IS NULL"
+)
+
+EMBEDDING_SCORES_SQL = duck_widened(
+    f"SELECT vec_id AS key, embedding AS features FROM embeddings WHERE len(embedding) = {EMBEDDING_DIM} "
+    "AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL))",
+    EMBEDDING_DIM,
+)
+
+IMAGE_LINES_TO_IMAGES_SQL = f"""
+WITH cand AS (
+  SELECT TRY_CAST(k AS BIGINT) AS key, trim(payload, {_DUCK_WS}) AS image
+  FROM (SELECT length(value) - length(replace(value, ':', '')) AS colons,
+               trim(split_part(value, ':', 1), {_DUCK_WS}) AS k, split_part(value, ':', 2) AS payload
+        FROM image_lines)
+  WHERE colons = 1 AND regexp_full_match(k, '[+-]?[0-9]+') AND TRY_CAST(k AS BIGINT) IS NOT NULL
+)
+SELECT key, 'duplicate' AS problem FROM cand GROUP BY key HAVING count(*) > 1
+UNION ALL
+SELECT DISTINCT key, 'too_long' AS problem FROM cand WHERE length(image) > 10000
+"""

@@ -84,3 +84,14 @@ def stream_staff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, quarantine, ckpt = (os.path.join(work, p) for p in ("audit", "quarantine", "checkpoint"))
     _twice(lambda: jobs.staff_audit(_stream(spark, data_dir, "staff_messages"), sink, quarantine, ckpt))
     return jobs.audit_from_sink(spark, sink)
+
+
+# DuckDB statements over the same tables that state what the streaming jobs return.
+STREAM_RESUME_SQL = 'SELECT DISTINCT topic, partition, "offset", key, value FROM topic_messages'
+
+TOPIC_MINUTE_COUNTS_SQL = """
+SELECT topic, date_trunc('minute', timestamp) AS window_start, count(*) AS messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM topic_messages)
+GROUP BY 1, 2
+"""

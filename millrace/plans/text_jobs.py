@@ -59,42 +59,45 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements over the same tables that state what the jobs return. DuckDB
 # lower-cases İ to a bare i and has no final-sigma rule, so both are spelled out.
-_DUCK_TOKENS = r"""
-  SELECT lower(replace(regexp_replace(t,
-           '([\p{Lu}\p{Ll}\p{Lt}][''\p{Lm}]*)Σ([''\p{Lm}]*(?:[^\p{Lu}\p{Ll}\p{Lt}''\p{Lm}]|$))', '\1ς\2', 'g'),
-         'İ', 'i' || chr(775))) AS word
-  FROM (SELECT unnest(regexp_extract_all(TEXT_COLUMN, '[\p{L}\p{N}_'']+')) AS t FROM TABLE_NAME)
-"""
+_DUCK_TOKEN = "[\\p{L}\\p{N}_'']+"
+_DUCK_SIGMA = "([\\p{Lu}\\p{Ll}\\p{Lt}][''\\p{Lm}]*)Σ([''\\p{Lm}]*(?:[^\\p{Lu}\\p{Ll}\\p{Lt}''\\p{Lm}]|$))"
+
 
+def _duck_lower(token: str) -> str:
+    return f"lower(replace(regexp_replace({token}, '{_DUCK_SIGMA}', '\\1ς\\2', 'g'), 'İ', 'i' || chr(775)))"
 
 
 def _duck_words(text: str, table: str) -> str:
-    return _DUCK_TOKENS.replace("TEXT_COLUMN", text).replace("TABLE_NAME", table)
+    return (
+        f"SELECT {_duck_lower('t')} AS word FROM "
+        f"(SELECT unnest(regexp_extract_all({text}, '{_DUCK_TOKEN}')) AS t FROM {table})"
+    )
 
 
 WORD_COUNT_SQL = (
-    "SELECT word, count(*) AS n FROM ("
-    + _duck_words("value", "text_lines")
-    + ") WHERE substr(word, 1, 1) BETWEEN 'a' AND 'f' GROUP BY word"
+    "SELECT word, count(*) AS n FROM (" + _duck_words("value", "text_lines") + ") "
+    "WHERE substr(word, 1, 1) BETWEEN 'a' AND 'f' GROUP BY word"
 )
 
 INITIAL_COUNT_SQL = (
-    "SELECT substr(word, 1, 1) AS initial, count(*) AS n FROM ("
-    + _duck_words("value", "text_lines")
-    + ") GROUP BY 1"
+    "SELECT substr(word, 1, 1) AS initial, count(*) AS n FROM (" + _duck_words("value", "text_lines") + ") GROUP BY 1"
 )
 
 DOCUMENT_WORD_COUNT_SQL = (
-    "SELECT word, count(*) AS n FROM ("
-    + _duck_words("text", "documents")
-    + ") WHERE substr(word, 1, 1) BETWEEN 'a' AND 'f' GROUP BY word"
+    "SELECT word, count(*) AS n FROM (" + _duck_words("text", "documents") + ") "
+    "WHERE substr(word, 1, 1) BETWEEN 'a' AND 'f' GROUP BY word"
 )
 
 TOP_WORDS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM ("
-    "SELECT word, count(*) AS n FROM ("
-    + _duck_words("value", "text_lines")
-    + ") GROUP BY word) ORDER BY n DESC, word LIMIT 100"
+    "SELECT word, count(*) AS n FROM (" + _duck_words("value", "text_lines") + ") GROUP BY word) "
+    "ORDER BY n DESC, word LIMIT 100"
+)
+
+TOKENIZE_LINES_SQL = (
+    f"SELECT path, line_no, CAST(i AS INTEGER) AS pos, {_duck_lower('arr[i]')} AS word FROM ("
+    "SELECT path, line_no, arr, unnest(generate_series(1, len(arr))) AS i FROM ("
+    f"SELECT path, line_no, regexp_extract_all(value, '{_DUCK_TOKEN}') AS arr FROM text_lines))"
 )
 
 
