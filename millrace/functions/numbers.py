@@ -45,15 +45,19 @@ def field_count(text: Column, sep: str = ",") -> Column:
 def all_decimal_fields(text: Column, dim: int) -> Column:
     """True when every one of the ``dim`` comma-separated fields is a decimal number.
 
-    Every valid field is erased in one regex pass; only the ``dim - 1``
-    separators may remain.
+    One regex pass replaces every valid field by ``#``; the text must then read
+    ``#,#,...,#`` (an empty or bad field leaves something else in its place).
     """
-    return F.regexp_replace(text, F.lit(_DECIMAL_FIELD), F.lit("")) == F.lit("," * (dim - 1))
+    return F.regexp_replace(text, F.lit(_DECIMAL_FIELD), F.lit("#")) == F.lit(",".join(["#"] * dim))
 
 
 def float_vector(text: Column) -> Column:
-    """Comma-separated numbers as ``ARRAY<FLOAT>``, each rounded to the nearest float."""
-    return F.split(text, ",").cast("array<float>")
+    """Comma-separated numbers as ``ARRAY<FLOAT>``, each rounded to the nearest float.
+
+    A ``try_cast``, since the conversion may be computed ahead of the checks
+    that guard it; validity is always decided by :func:`all_decimal_fields`.
+    """
+    return F.split(text, ",").try_cast("array<float>")
 
 
 def has_infinity(vector: Column) -> Column:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 # Runs of letters, numbers, underscore and apostrophe U+0027.
 TOKEN_PATTERN = r"[\p{L}\p{N}_']+"
 
-# Token characters that are cased letters, and token characters that are
-# case-ignorable (apostrophe and modifier letters). The final-sigma context is
-# looked for only through token characters, so it never crosses a token edge.
-_CASED = r"[\p{L}\p{N}&&[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]]"
+# Token characters that are case-ignorable (apostrophe and modifier letters),
+# and token characters that are cased and not case-ignorable: the rule skips
+# ignorable characters before it looks for a cased one. The context is looked
+# for only through token characters, so it never crosses a token edge.
 _IGNORABLE = r"['\p{Lm}]"
+_CASED = r"[\p{L}\p{N}&&[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]&&[^'\p{Lm}]]"
 FINAL_SIGMA_PATTERN = rf"({_CASED}{_IGNORABLE}*)Σ(?!{_IGNORABLE}*{_CASED})"
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,8 +51,12 @@ def table_overwrite(df: DataFrame, target: str, schema: StructType) -> None:
     """Create the table if needed and replace all its rows, under a declared schema.
 
     ``target`` is a catalog table name, or a path for a Parquet directory.
+    Columns are matched by name and cast to the declared types and order;
+    not-null columns are the caller's to check beforehand (see
+    :mod:`millrace.operators.constraints`), as Parquet does not enforce them.
     """
-    shaped = df.to(schema)
+    relaxed = StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+    shaped = df.to(relaxed)
     writer = shaped.write.mode("overwrite")
     if "/" in target:
         writer.parquet(target)
