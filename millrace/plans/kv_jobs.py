@@ -54,9 +54,7 @@ def blob_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_store(spark: SparkSession, writes: DataFrame, directory: str, namespace: int = 1) -> DataFrame:
     """Write the current values of one database as files; ``key, length, md5`` read back."""
     state = kv.kv_latest(writes).where(F.col("namespace") == namespace)
-    names = blobs.export_blobs(state, directory)
-    written = blobs.read_exported(spark, directory)
-    return names.join(written, "name").select("key", "length", "md5")
+    return blobs.export_blobs(state, directory).select("key", "length", "md5")
 
 
 def blob_export(spark: SparkSession, data_dir: str) -> DataFrame:

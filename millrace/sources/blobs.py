@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import os
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,11 @@ _MAX_NAME = 200
 
 
 def read_blob_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per file: ``path, modification_time, length, content``."""
+    """One row per file: ``path, modification_time, length, content``.
+
+    Spark's file scan makes no split for a zero-length file, so empty files do
+    not appear; list them separately when they matter.
+    """
     df = spark.read.format("binaryFile").load(pattern)
     return df.select(
         "path", F.col("modificationTime").alias("modification_time"), "length", "content"
@@ -49,6 +55,7 @@ def file_name_for(key: Column) -> Column:
 
 def _writer(directory: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import hashlib
         import uuid
 
         from pyarrow import fs as pafs
@@ -56,7 +63,7 @@ def _writer(directory: str):
         filesystem, root = pafs.FileSystem.from_uri(directory) if "://" in directory else (pafs.LocalFileSystem(), directory)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
-            sizes = []
+            sizes, digests = [], []
             for name, value in zip(batch["name"], batch["value"]):
                 data = bytes(value) if value is not None else b""
                 final = f"{root}/{name}"
@@ -64,28 +71,24 @@ def _writer(directory: str):
                 with filesystem.open_output_stream(temp) as out:
                     out.write(data)
                 filesystem.move(temp, final)
-                sizes.append(len(data))
-            yield pd.DataFrame({"name": batch["name"], "written": pd.Series(sizes, dtype="int64")})
+                with filesystem.open_input_stream(final) as src:
+                    written = src.read()
+                sizes.append(len(written))
+                digests.append(hashlib.md5(written).hexdigest())
+            yield pd.DataFrame({"name": batch["name"], "length": pd.Series(sizes, dtype="int64"), "md5": digests})
 
     return write
 
 
 def export_blobs(values: DataFrame, directory: str, key: str = "key", value: str = "value") -> DataFrame:
-    """Write each row's value to its own file in ``directory``; returns ``key, name``.
+    """Write each row's value to its own file in ``directory``.
 
-    Runs the writes eagerly and returns the key-to-file-name mapping.
+    Runs the writes eagerly. Each task reads back every file it published, and
+    the result holds ``key, name, length, md5`` of the files as written (Spark's
+    file readers skip zero-length files, so they cannot do this check).
     """
     named = values.select(F.col(key).alias("key"), file_name_for(F.col(key)).alias("name"), F.col(value).alias("value"))
-    done = named.select("name", "value").mapInPandas(_writer(directory), "name string, written long")
-    done.write.format("noop").mode("overwrite").save()
-    return named.select("key", "name")
-
-
-def read_exported(spark: SparkSession, directory: str) -> DataFrame:
-    """Files written by :func:`export_blobs`: ``name, length, md5`` of each file."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "[kh]_*").load(directory)
-    return files.select(
-        F.element_at(F.split("path", "/"), -1).alias("name"),
-        F.octet_length("content").cast("bigint").alias("length"),
-        F.md5("content").alias("md5"),
-    )
+    done = named.select("name", "value").mapInPandas(_writer(directory), "name string, length long, md5 string")
+    written = os.path.join(directory, "_written") if "://" not in directory else directory.rstrip("/") + "/_written"
+    done.write.parquet(written)
+    return named.select("key", "name").join(done.sparkSession.read.parquet(written), "name")
