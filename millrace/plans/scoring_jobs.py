@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from millrace.functions import numbers as N
 from millrace.operators import constraints, records, scoring
-from millrace.session import new_work_dir
+from millrace.session import new_work_dir, spread
 from millrace.sources import jdbc
 from millrace.sources.tables import read_table, table_overwrite
 
@@ -33,12 +33,12 @@ RESULT_COLUMNS = [jdbc.Column("imageKey", "BIGINT", False)] + [
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten class scores for every complete 64-value embedding, with the fixed model."""
-    emb = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    emb = spread(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     return scoring.batch_score(emb, scoring.FixedModelLoader(EMBEDDING_DIM), EMBEDDING_DIM, features="embedding", key="vec_id")
 
 
 def _image_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_lines").select("path", "line_no", "value")
+    return spread(read_table(spark, data_dir, "image_lines").select("path", "line_no", "value"))
 
 
 def parse_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def reject_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images table's image strings checked and converted to vectors."""
-    return records.feature_vectors(read_table(spark, data_dir, "images"), IMAGE_DIM)
+    return records.feature_vectors(spread(read_table(spark, data_dir, "images")), IMAGE_DIM)
 
 
 def request_messages_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def score_warehouse(spark: SparkSession, images: DataFrame, target: str, loader=
 def score_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the images table into a results table whose contents are replaced."""
     target = os.path.join(new_work_dir(spark, "results"), "results")
-    return score_warehouse(spark, read_table(spark, data_dir, "images"), target)
+    return score_warehouse(spark, spread(read_table(spark, data_dir, "images")), target)
 
 
 def image_lines_to_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from millrace.functions.text import format_count, initial_between
 from millrace.operators import sketches
 from millrace.operators import text as ops
+from millrace.session import spread
 from millrace.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select("value")
+    return spread(read_table(spark, data_dir, "text_lines").select("value"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,13 @@ def initial_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word occurrence with its file, line and position in the line."""
-    lines = read_table(spark, data_dir, "text_lines").select("path", "line_no", "value")
+    lines = spread(read_table(spark, data_dir, "text_lines").select("path", "line_no", "value"))
     return ops.tokenize(lines, "value", keep=("path", "line_no"))
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The a-to-f word count over whole documents."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     return ops.word_count(docs, "text")
 
 

@@ -90,3 +90,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(marker, "true")
+
+
+def spread(df):
+    """Round-robin a narrow input over the cluster's cores before heavy per-row work.
+
+    A scan yields one task per file split; a small table stored as one row
+    group is one task however many cores wait. Only inputs with fewer
+    partitions than the default parallelism are spread, so large inputs keep
+    their scan partitioning and pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
