@@ -43,3 +43,18 @@ def reload_if_valid(df: DataFrame, found: DataFrame, write) -> bool:
         return False
     write(df)
     return True
+
+
+def table_reload(df: DataFrame, target: str, schema, key: str, not_null: dict[str, str] | None = None,
+                 max_lengths: dict[str, tuple[int, str]] | None = None) -> DataFrame:
+    """Drop, recreate and fill the table at ``target`` only when ``df`` breaks no constraint.
+
+    Returns the violations (``key, problem``), computed once and kept for the caller.
+    """
+    from pyspark import StorageLevel
+
+    from millrace.sources.tables import table_overwrite
+
+    found = violations(df, key, not_null, max_lengths).persist(StorageLevel.MEMORY_AND_DISK)
+    reload_if_valid(df, found, lambda rows: table_overwrite(rows, target, schema))
+    return found

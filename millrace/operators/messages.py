@@ -108,3 +108,10 @@ def distinct_keys_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(F.lit(1)).alias("messages"),
         )
     )
+
+
+def rows_to_json_messages(df: DataFrame, topic: str, key: str | None = None) -> DataFrame:
+    """Each row as one UTF-8 JSON message (nulls written as null) for ``topic``; null key unless given."""
+    value = F.encode(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), "UTF-8")
+    k = F.encode(F.col(key).cast("string"), "UTF-8") if key else F.lit(None).cast("binary")
+    return df.select(k.alias("key"), value.alias("value"), F.lit(topic).alias("topic"))

@@ -62,7 +62,7 @@ def console_lines_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         os.path.join(out, "topics"),
     )
-    rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    rejected.write.parquet(os.path.join(out, "rejected"))
     return accepted
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from millrace.functions import numbers as N
 from millrace.operators import constraints, records, scoring
 from millrace.session import new_work_dir, spread
-from millrace.sources import jdbc
+from millrace.sources import files, jdbc
 from millrace.sources.tables import read_table, table_overwrite
 
 IMAGE_DIM = 784
@@ -74,13 +74,12 @@ def score_text_files(spark: SparkSession, pattern: str, output: str, quarantine:
     Malformed lines go to ``quarantine`` (Parquet, with the reason). Returns
     the written score records read back.
     """
-    lines = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("path"), "value")
-    checked = records.check_keyed_lines(lines, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = records.check_keyed_lines(files.text_scan(spark, pattern), dim).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked.where(F.col("reason").isNotNull()).select("path", "value", "reason").write.mode("overwrite").parquet(quarantine)
+        checked.where(F.col("reason").isNotNull()).select("path", "value", "reason").write.parquet(quarantine)
         valid = checked.where(F.col("reason").isNull())
         scored = scoring.batch_score(valid, loader or scoring.FixedModelLoader(dim), dim)
-        scoring.widen_scores(scored).write.mode("overwrite").json(output)
+        files.json_lines_sink(scoring.widen_scores(scored), output)
     finally:
         checked.unpersist()
     return read_score_lines(spark, output)
@@ -98,7 +97,7 @@ def score_jdbc_table(spark: SparkSession, url: str, source_table: str, results_t
     images = jdbc.jdbc_scan(spark, url, source_table, split_by="key", schema="key BIGINT, image STRING", properties=properties)
     vectors = records.feature_vectors(images, dim).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors.where(F.col("problem").isNotNull()).select("key", "problem").write.mode("overwrite").parquet(quarantine)
+        vectors.where(F.col("problem").isNotNull()).select("key", "problem").write.parquet(quarantine)
         scores = score_vectors(vectors, loader or scoring.FixedModelLoader(dim), dim)
         jdbc.jdbc_upsert(scores, url, results_table, RESULT_COLUMNS, ["imageKey"], properties=properties)
     finally:
@@ -133,11 +132,8 @@ def reload_images(spark: SparkSession, lines: DataFrame, target: str, max_image:
     """
     one_colon, key, payload = records.keyed_line_parts(F.col("value"))
     candidates = lines.select(key.alias("key"), N.trim_white(payload).alias("image")).where(F.col("key").isNotNull())
-    found = constraints.violations(candidates, "key", max_lengths={"image": (max_image, "too_long")})
-    found = found.persist(StorageLevel.MEMORY_AND_DISK)
     schema = StructType([StructField("key", LongType(), False), StructField("image", StringType())])
-    constraints.reload_if_valid(candidates, found, lambda df: table_overwrite(df, target, schema))
-    return found
+    return constraints.table_reload(candidates, target, schema, "key", max_lengths={"image": (max_image, "too_long")})
 
 
 def train_linear_softmax(labelled: DataFrame, dim: int, model_path: str, classes: int = scoring.CLASSES,
@@ -172,7 +168,7 @@ def train_linear_softmax(labelled: DataFrame, dim: int, model_path: str, classes
         out = fitted.transform(data).select(
             "key", F.col("label_int").alias("label"), *[probs[i].alias(f"pred{i}") for i in range(classes)]
         )
-        out.write.mode("overwrite").parquet(model_path + ".train_scores")
+        out.write.parquet(model_path + ".train_scores")
     finally:
         data.unpersist()
     return labelled.sparkSession.read.parquet(model_path + ".train_scores")
@@ -207,9 +203,8 @@ def score_job(spark: SparkSession, source: str, sink: str, input: str, output: s
     loader = loader or scoring.FixedModelLoader(dim)
     quarantine = os.path.join(work, "quarantine")
     if source == "text":
-        lines = spark.read.text(input).select(F.col("_metadata.file_path").alias("path"), "value")
-        valid, rejected = records.parse_keyed_lines(lines, dim, keep=("path",))
-        rejected.write.mode("overwrite").parquet(quarantine)
+        valid, rejected = records.parse_keyed_lines(files.text_scan(spark, input), dim, keep=("path",))
+        rejected.write.parquet(quarantine)
         scores = scoring.widen_scores(scoring.batch_score(valid, loader, dim))
     else:
         if source == "jdbc":
@@ -217,10 +212,10 @@ def score_job(spark: SparkSession, source: str, sink: str, input: str, output: s
         else:
             images = spark.read.parquet(input) if "/" in input else spark.read.table(input)
         vectors = records.feature_vectors(images.select("key", "image"), dim)
-        vectors.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(quarantine)
+        vectors.where(F.col("problem").isNotNull()).write.parquet(quarantine)
         scores = score_vectors(vectors, loader, dim)
     if sink == "text":
-        scores.write.mode("overwrite").json(output)
+        files.json_lines_sink(scores, output)
         return read_score_lines(spark, output)
     if sink == "jdbc":
         url, table = output.rsplit("|", 1)

@@ -14,6 +14,7 @@ from millrace.functions.text import format_count, initial_between
 from millrace.operators import sketches
 from millrace.operators import text as ops
 from millrace.session import spread
+from millrace.sources import files
 from millrace.sources.tables import read_table
 
 
@@ -109,13 +110,13 @@ def text_report(spark: SparkSession, pattern: str, words_out: str, initials_out:
     outputs, the a-to-f words and the initials of all words, each written as
     ``key: n`` text lines. Returns ``output, line`` for every written line.
     """
-    lines = spark.read.text(pattern)
+    lines = files.text_scan(spark, pattern).select("value")
     counts = ops.all_word_counts(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         words = counts.where(initial_between(F.col("word"))).select(format_count(F.col("word"), F.col("n")).alias("value"))
         initials = ops.initials_from_counts(counts).select(format_count(F.col("initial"), F.col("n")).alias("value"))
-        words.write.text(words_out)
-        initials.write.text(initials_out)
+        files.text_sink(words, words_out)
+        files.text_sink(initials, initials_out)
     finally:
         counts.unpersist()
     return spark.read.text(words_out).select(F.lit("words").alias("output"), F.col("value").alias("line")).unionByName(

@@ -121,7 +121,10 @@ def scores_from_topic(spark: SparkSession, location: str, out_topic: str = "digi
 
 
 def payload_stream(requests: DataFrame) -> DataFrame:
-    """Keyless payloads: only the value bytes (and the delivery identity) of each message."""
+    """Keyless payloads: only the value bytes (and the delivery identity) of each message.
+
+    :func:`millrace.sources.topics.payload_read` gives the same columns from a topic location.
+    """
     return requests.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",
                            F.lit(None).cast("timestamp").alias("timestamp"))
 
