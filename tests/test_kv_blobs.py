@@ -39,6 +39,7 @@ def test_latest_row_nulls_lowest(spark):
 
 
 def test_blob_export_is_byte_exact_and_contained(spark, tmp_path):
+    # Made-up keys that try to escape the folder or collide by case.
     all_bytes = bytes(range(256))
     rows = [(1, "../x", all_bytes, 1), (1, "a/b", b"ab", 2), (1, "", b"", 3), (1, "A", b"upper", 4),
             (1, "a", b"lower", 5), (1, "ü " * 150, b"long", 6), (0, "skip", b"text", 7)]

@@ -20,6 +20,7 @@ def _msgs(spark, values, topic="t", keys=None):
 
 
 def test_route_by_initial(spark):
+    # Made-up names.
     names = ["Mia", "9", " Ann", "Ned", "alice", "Émile", "", None, "𝒜"]
     df = _msgs(spark, [None if n is None else n.encode() for n in names], "names")
     got = {r.name: r.route for r in ops.route_by_initial(df).collect()}
@@ -27,6 +28,7 @@ def test_route_by_initial(spark):
 
 
 def test_split_key_value_lines(spark):
+    # Made-up console lines.
     lines = [b"k,v,w", b",x", b"x,", b"nocomma", None, b"a,b"]
     accepted, rejected = ops.split_key_value_lines(_msgs(spark, lines, "console"))
     got = sorted((r.key, r.value) for r in accepted.collect())

@@ -68,6 +68,7 @@ def test_score_stream_matches_batch_scoring(spark, folders, tmp_path):
     src, _, ckpt = folders
     out = str(tmp_path / "topics")
     dim = 4
+    # Made-up requests, one cut short and one not UTF-8.
     values = [b'{"key": 1, "image": "0,0,0,0"}', b'{"key": "2", "image": "1,0,0.5,0"}', b'{"key": 3, "image": "1,0"}',
               b"\xff", b'{"key": 4, "image": "0,0,0,1"}']
     rows = [(v, "req", 0, i, T0) for i, v in enumerate(values)]
