@@ -108,7 +108,8 @@ def events_as_messages(events: DataFrame, partitions: int = 3) -> DataFrame:
         F.encode(F.to_json(F.struct(*cols), _JSON_OPTIONS), "UTF-8").alias("value"),
         F.col("event_type").alias("topic"),
         F.pmod(F.col("user_id"), F.lit(partitions)).cast("int").alias("partition"),
-        F.to_utc_timestamp(F.col("ts").cast("timestamp"), F.current_timezone()).alias("timestamp"),
+        # The event time is a UTC wall-clock reading; make it that instant whatever the session zone.
+        F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("ts")).cast("timestamp").alias("timestamp"),
     )
 
 
