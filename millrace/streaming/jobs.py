@@ -141,7 +141,11 @@ def request_lines_to_messages(lines: DataFrame, dim: int) -> DataFrame:
 
 def files_to_topic(spark: SparkSession, directory: str, location: str, checkpoint: str, dim: int,
                    topic: str = "digit_requests", max_files: int = 1) -> None:
-    """Publish valid keyed lines of text files as JSON requests, ``max_files`` files per trigger."""
+    """Publish valid keyed lines of text files as JSON requests, ``max_files`` files per trigger.
+
+    Each micro-batch is published with a batch write; a micro-batch replayed
+    after a failure publishes again (at least once, as with a Kafka producer).
+    """
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(directory)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

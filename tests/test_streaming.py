@@ -87,3 +87,17 @@ def test_score_stream_matches_batch_scoring(spark, folders, tmp_path):
     from millrace.sources import topics
 
     assert topics.read_topics(spark, out, ["digit_requests_rejected"]).count() == 2
+
+
+def test_compacted_log_reads_the_same(spark, folders):
+    from millrace.streaming.sinks import compact_keyed_log, read_keyed_log
+
+    src, sink, ckpt = folders
+    schema = "namespace int, key string, value binary, seq long"
+    for i in range(3):
+        spark.createDataFrame([(0, "k", bytearray(str(i).encode()), i), (1, f"x{i}", bytearray(b"v"), i)], schema).write.parquet(str(src / f"p{i}"))
+        jobs.stream_to_kv(_stream(spark, src, schema), sink, ckpt)
+    before = sorted(map(tuple, read_keyed_log(spark, sink, ["namespace", "key"], ["seq"]).collect()))
+    compacted = compact_keyed_log(spark, sink, sink + "_compact", ["namespace", "key"], ["seq"])
+    assert compacted.count() == len(before)
+    assert sorted(map(tuple, read_keyed_log(spark, sink + "_compact", ["namespace", "key"], ["seq"]).collect())) == before

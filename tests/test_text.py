@@ -136,3 +136,10 @@ def test_stream_word_count_resumes(spark, tmp_path):
     jobs.stream_word_count(stream(), sink, ckpt)
     got = {r.word: r.n for r in jobs.word_counts_from_sink(spark, sink).collect()}
     assert got == {"a": 3, "b": 1, "c": 1, "d": 1}
+
+
+def test_windows_only_over_bounded_rows(spark, sf_small):
+    plan = text_jobs.top_words(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("TakeOrderedAndProject")
+    freq = text_jobs.frequent_words_approx(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in freq and "MapInArrow" in freq
