@@ -27,6 +27,13 @@ def build_session(app_name: str = "millrace", master: str | None = None, **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Shuffle partitions sized by data, not by count: AQE merges small ones
+        # towards this size and splits skewed join partitions.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        # Streaming state (message ids seen, per-key aggregates) can outgrow
+        # memory; RocksDB keeps it on local disk with checkpoints in shared storage.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
