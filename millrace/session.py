@@ -34,6 +34,7 @@ def build_session(app_name: str = "millrace", master: str | None = None, **conf:
         # memory; RocksDB keeps it on local disk with checkpoints in shared storage.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
