@@ -23,14 +23,32 @@ from millrace.streaming.sinks import keyed_log_writer, read_keyed_log, read_once
 
 
 def _start(df: DataFrame, checkpoint: str, *, foreach=None, mode: str = "update", path: str | None = None,
-           fmt: str = "parquet", partition_by: list[str] | None = None):
+           fmt: str = "parquet", partition_by: list[str] | None = None, state_partitions: int | None = None):
+    """Start an ``availableNow`` query.
+
+    A stateful query fixes its number of state partitions at its first start,
+    from ``spark.sql.shuffle.partitions``; it is set to ``state_partitions``
+    (default: the cluster's core count) only while the query starts.
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if foreach is not None:
-        return writer.outputMode(mode).foreachBatch(foreach).start()
-    writer = writer.outputMode("append").format(fmt).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start()
+        writer = writer.outputMode(mode).foreachBatch(foreach)
+    else:
+        writer = writer.outputMode("append").format(fmt).option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+    return with_state_partitions(df.sparkSession, state_partitions, writer.start)
+
+
+def with_state_partitions(spark: SparkSession, partitions: int | None, start):
+    """Call ``start`` with ``spark.sql.shuffle.partitions`` set to the state partition count."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 # Text ---------------------------------------------------------------------------------------------
@@ -110,7 +128,8 @@ def score_stream(requests: DataFrame, location: str, checkpoint: str, loader, di
         F.lit(quarantine_topic).alias("topic"), "partition", "offset",
     )
     out = outputs.unionByName(quarantined).withColumn("timestamp", F.current_timestamp())
-    run_to_end(topics.publish_stream(out, location, checkpoint, options=options))
+    run_to_end(with_state_partitions(requests.sparkSession, None,
+                                     lambda: topics.publish_stream(out, location, checkpoint, options=options)))
 
 
 def scores_from_topic(spark: SparkSession, location: str, out_topic: str = "digit_scores") -> DataFrame:
