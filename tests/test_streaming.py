@@ -101,3 +101,32 @@ def test_compacted_log_reads_the_same(spark, folders):
     compacted = compact_keyed_log(spark, sink, sink + "_compact", ["namespace", "key"], ["seq"])
     assert compacted.count() == len(before)
     assert sorted(map(tuple, read_keyed_log(spark, sink + "_compact", ["namespace", "key"], ["seq"]).collect())) == before
+
+
+def test_replayed_batch_leaves_keyed_log_unchanged(spark, tmp_path):
+    from millrace.streaming.sinks import keyed_log_writer, read_keyed_log
+
+    sink = str(tmp_path / "log")
+    write = keyed_log_writer(sink)
+    first = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
+    second = spark.createDataFrame([("a", 5)], "word string, n long")
+    write(first, 0)
+    write(second, 1)
+    before = sorted(map(tuple, read_keyed_log(spark, sink, ["word"], ["n"]).collect()))
+    write(second, 1)
+    write(first, 0)
+    assert sorted(map(tuple, read_keyed_log(spark, sink, ["word"], ["n"]).collect())) == before == [("a", 5), ("b", 1)]
+
+
+def test_replayed_staff_batch_leaves_table_unchanged(spark, tmp_path):
+    import uuid
+
+    from millrace.plans import staff_jobs
+
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:10]};create=true"
+    staff_jobs.load_staff_table(spark.createDataFrame([], "id long, name string, email string, department string, modified timestamp"), url, "S")
+    frame = bytes.fromhex("00000186a3" + "02" + "0206616263" + "00" + "00" + "02")  # made-up record: id 1, name 'abc'
+    batch = _envelopes(spark, [(frame, "s", 0, 7, T0)])
+    for _ in range(2):
+        jobs_batch = staff_jobs.staff_upsert_jdbc(spark, batch, url, "S")
+        assert [(r.id, r.name) for r in jobs_batch.collect()] == [(1, "abc")]
