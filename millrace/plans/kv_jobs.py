@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.messages import utf8_text
 from millrace.operators import kv
 from millrace.session import new_work_dir
 from millrace.sources import blobs, topics
@@ -32,12 +33,13 @@ def events_kv_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blob_ingest_files(spark: SparkSession, files: DataFrame, topic_location: str, topic: str = "blobs") -> DataFrame:
     """Publish each file as one keyed message (key = path) and read the messages back."""
-    messages = blobs.blob_messages(files)
-    topics.publish(messages.select("key", "value", F.lit(topic).alias("topic")).withColumn(
-        "key", F.encode("key", "UTF-8")), topic_location)
+    messages = blobs.blob_messages(files).select(
+        F.encode("key", "UTF-8").alias("key"), "value", F.lit(topic).alias("topic")
+    )
+    topics.publish(messages, topic_location)
     back = topics.read_topics(spark, topic_location, [topic])
     return back.select(
-        F.col("key").cast("string").alias("key"),
+        utf8_text(F.col("key")).alias("key"),
         "value",
         F.octet_length("value").cast("bigint").alias("length"),
         "offset",

@@ -58,9 +58,10 @@ def running_word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
     return text_ops.word_count(lines, text)
 
 
-def stream_word_count(lines: DataFrame, sink: str, checkpoint: str) -> None:
+def stream_word_count(lines: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Run the running word count over all available lines into a keyed sink."""
-    run_to_end(_start(running_word_counts(lines), checkpoint, foreach=keyed_log_writer(sink)))
+    run_to_end(_start(running_word_counts(lines), checkpoint, foreach=keyed_log_writer(sink),
+                      state_partitions=state_partitions))
 
 
 def word_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -69,9 +70,10 @@ def word_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 # Key-value ----------------------------------------------------------------------------------------
 
-def stream_to_kv(writes: DataFrame, sink: str, checkpoint: str) -> None:
+def stream_to_kv(writes: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Keep the latest value per ``(namespace, key)`` from a stream of writes in a keyed sink."""
-    run_to_end(_start(kv.kv_latest(writes), checkpoint, foreach=keyed_log_writer(sink)))
+    run_to_end(_start(kv.kv_latest(writes), checkpoint, foreach=keyed_log_writer(sink),
+                      state_partitions=state_partitions))
 
 
 def kv_from_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -80,16 +82,16 @@ def kv_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 # Messages -----------------------------------------------------------------------------------------
 
-def copy_topic(source: DataFrame, sink: str, checkpoint: str) -> None:
+def copy_topic(source: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """A consumer copying messages once each into a Parquet table (exactly-once file sink)."""
     unique = source.dropDuplicates(MESSAGE_ID).select("topic", "partition", "offset", "key", "value")
-    run_to_end(_start(unique, checkpoint, path=sink))
+    run_to_end(_start(unique, checkpoint, path=sink, state_partitions=state_partitions))
 
 
-def minute_counts(source: DataFrame, sink: str, checkpoint: str) -> None:
+def minute_counts(source: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Messages and bytes per topic per event-time minute, late messages included."""
     counts = messages.minute_counts(source.dropDuplicates(MESSAGE_ID))
-    run_to_end(_start(counts, checkpoint, foreach=keyed_log_writer(sink)))
+    run_to_end(_start(counts, checkpoint, foreach=keyed_log_writer(sink), state_partitions=state_partitions))
 
 
 def minute_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
