@@ -35,7 +35,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    while local.startswith("//"):
+        local = local[1:]
+    if os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
