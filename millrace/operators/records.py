@@ -26,15 +26,28 @@ def keyed_line_parts(line: Column) -> tuple[Column, Column, Column]:
     return one_colon, key, payload
 
 
-def vector_problem(payload: Column, dim: int) -> tuple[Column, Column]:
-    """``(problem, features)`` of comma-separated numbers: 'width', 'number' or null."""
-    features = N.float_vector(payload)
+def with_vector(df: DataFrame, payload: Column, dim: int) -> DataFrame:
+    """Adds ``_problem`` ('width', 'number' or null) and ``_features`` for a non-null payload.
+
+    Each step is its own projection: the optimizer keeps a costly expression
+    that later steps use more than once in its own projection, so the text is
+    scanned by the field regex and converted to floats once per row (checks
+    inside CASE branches would otherwise be evaluated per branch).
+    """
+    staged = df.withColumn("_payload", payload)
+    staged = staged.withColumn("_width", N.field_count(F.col("_payload")))
+    staged = staged.withColumn(
+        "_numbers", F.when(F.col("_width") == dim, N.all_decimal_fields(F.col("_payload"), dim))
+    )
+    staged = staged.withColumn("_floats", F.when(F.col("_numbers"), N.float_vector(F.col("_payload"))))
     problem = (
-        F.when(N.field_count(payload) != dim, F.lit("width"))
-        .when(~N.all_decimal_fields(payload, dim), F.lit("number"))
-        .when(N.has_infinity(features), F.lit("number"))
+        F.when(F.col("_width") != dim, F.lit("width"))
+        .when(~F.col("_numbers") | N.has_infinity(F.col("_floats")), F.lit("number"))
+    )
+    staged = staged.withColumn("_problem", problem)
+    return staged.withColumn("_features", F.when(F.col("_problem").isNull(), F.col("_floats"))).drop(
+        "_payload", "_width", "_numbers", "_floats"
     )
-    return problem, F.when(problem.isNull(), features)
 
 
 def check_keyed_lines(df: DataFrame, dim: int, line: str = "value") -> DataFrame:
@@ -44,14 +57,18 @@ def check_keyed_lines(df: DataFrame, dim: int, line: str = "value") -> DataFrame
     """
     text = F.col(line)
     one_colon, key, payload = keyed_line_parts(text)
-    problem, features = vector_problem(payload, dim)
+    staged = df.withColumn("_blank", N.is_blank(text)).withColumn("_one_colon", one_colon).withColumn("key", key)
+    staged = with_vector(staged, F.when(F.col("_one_colon"), F.substring_index(text, ":", -1)), dim)
     reason = (
-        F.when(N.is_blank(text), F.lit("empty"))
-        .when(~one_colon, F.lit("colon"))
-        .when(key.isNull(), F.lit("key"))
-        .otherwise(problem)
+        F.when(F.col("_blank"), F.lit("empty"))
+        .when(~F.col("_one_colon"), F.lit("colon"))
+        .when(F.col("key").isNull(), F.lit("key"))
+        .otherwise(F.col("_problem"))
+    )
+    checked = staged.withColumn("reason", reason)
+    return checked.withColumn("features", F.when(F.col("reason").isNull(), F.col("_features"))).drop(
+        "_blank", "_one_colon", "_problem", "_features"
     )
-    return df.withColumn("key", key).withColumn("features", features).withColumn("reason", reason)
 
 
 def parse_keyed_lines(df: DataFrame, dim: int, line: str = "value", keep: tuple[str, ...] = ("path", "line_no")) -> tuple[DataFrame, DataFrame]:
@@ -64,10 +81,10 @@ def parse_keyed_lines(df: DataFrame, dim: int, line: str = "value", keep: tuple[
 
 def feature_vectors(df: DataFrame, dim: int, key: str = "key", image: str = "image") -> DataFrame:
     """Image strings to vectors: ``key, features, problem`` ('null', 'width', 'number' or null)."""
-    text = F.col(image)
-    problem, features = vector_problem(text, dim)
-    problem = F.when(text.isNull(), F.lit("null")).otherwise(problem)
-    return df.select(F.col(key).alias("key"), F.when(problem.isNull(), features).alias("features"), problem.alias("problem"))
+    staged = with_vector(df.select(F.col(key).alias("key"), F.col(image).alias("_image")), F.col("_image"), dim)
+    problem = F.when(F.col("_image").isNull(), F.lit("null")).otherwise(F.col("_problem"))
+    checked = staged.withColumn("problem", problem)
+    return checked.select("key", F.when(F.col("problem").isNull(), F.col("_features")).alias("features"), "problem")
 
 
 REQUEST_SCHEMA = StructType([StructField("key", LongType()), StructField("image", StringType())])
@@ -91,14 +108,14 @@ def request_rows(messages: DataFrame) -> DataFrame:
 
 def scorable_requests(requests: DataFrame, dim: int) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejected)`` requests: valid ones carry ``key, features``."""
-    problem, features = vector_problem(F.col("image"), dim)
+    staged = with_vector(requests, F.col("image"), dim)
     reason = (
         F.when(F.col("corrupt").isNotNull(), F.lit("corrupt"))
         .when(F.col("key").isNull(), F.lit("key"))
         .when(F.col("image").isNull(), F.lit("image"))
-        .otherwise(problem)
+        .otherwise(F.col("_problem"))
     )
-    checked = requests.withColumn("features", features).withColumn("reason", reason)
+    checked = staged.withColumn("reason", reason).withColumnRenamed("_features", "features").drop("_problem")
     return (
         checked.where(F.col("reason").isNull()).select(*MESSAGE_ID, "key", "features"),
         checked.where(F.col("reason").isNotNull()).drop("features"),
