@@ -82,9 +82,12 @@ def json_long_or_digits(v: Column) -> Column:
     return F.coalesce(json_long(v), digits)
 
 
-def key_text(key: Column) -> Column:
-    """Readable message key: '' for null, a JSON string's content, else the text."""
-    v = json_of(key)
+def key_text(key: Column, parsed: Column | None = None) -> Column:
+    """Readable message key: '' for null, a JSON string's content, else the text.
+
+    ``parsed`` may carry ``json_of(key)`` computed in an earlier projection.
+    """
+    v = json_of(key) if parsed is None else parsed
     return (
         F.when(key.isNull(), F.lit(""))
         .when(_type_of(v) == "STRING", F.try_variant_get(v, "$", "string"))
@@ -92,14 +95,16 @@ def key_text(key: Column) -> Column:
     )
 
 
-def typed_json_fields(value: Column, schema: StructType) -> tuple[Column, list[Column]]:
+def typed_json_fields(value: Column, schema: StructType, parsed: Column | None = None) -> tuple[Column, list[Column]]:
     """Decode a JSON object in ``value`` into the fields of ``schema``.
 
     Returns ``(corrupt, fields)``: ``corrupt`` is the value as text when it is
     not valid UTF-8 JSON holding an object (null for a null value), and each
     field takes the member of its name only when its JSON type matches.
+    ``parsed`` may carry ``json_of(value)`` computed in an earlier projection,
+    so the text is parsed once rather than once per field.
     """
-    v = json_of(value)
+    v = json_of(value) if parsed is None else parsed
     is_obj = is_json_object(v)
     fields = []
     for field in schema.fields:

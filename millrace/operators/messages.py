@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from millrace.functions.messages import MESSAGE_ID, key_text, typed_json_fields, utf8_text
+from millrace.functions.messages import MESSAGE_ID, json_of, key_text, typed_json_fields, utf8_text
 
 
 def dedupe_messages(df: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def dedupe_messages(df: DataFrame) -> DataFrame:
 
 def message_audit(df: DataFrame) -> DataFrame:
     """Readable table of messages: decoded key text and value text."""
-    return dedupe_messages(df).select(
+    staged = dedupe_messages(df).withColumn("_key_json", json_of(F.col("key")))
+    return staged.select(
         "topic", "partition", "offset",
-        key_text(F.col("key")).alias("key_text"),
+        key_text(F.col("key"), F.col("_key_json")).alias("key_text"),
         utf8_text(F.col("value")).alias("value_text"),
     )
 
@@ -77,8 +78,9 @@ NOTE_SCHEMA = StructType(
 
 def json_messages_to_rows(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed rows from JSON message values, with a ``corrupt`` column for undecodable ones."""
-    corrupt, fields = typed_json_fields(F.col("value"), schema)
-    return dedupe_messages(df).select(*keep, *fields, corrupt)
+    staged = dedupe_messages(df).withColumn("_json", json_of(F.col("value")))
+    corrupt, fields = typed_json_fields(F.col("value"), schema, F.col("_json"))
+    return staged.select(*keep, *fields, corrupt)
 
 
 def topic_head(df: DataFrame, n: int = 10) -> DataFrame:

@@ -96,9 +96,10 @@ def request_rows(messages: DataFrame) -> DataFrame:
     ``key`` is a JSON integer or a string of digits fitting 64 bits, ``image`` a
     JSON string; ``corrupt`` holds the text of values that are not JSON objects.
     """
-    v = json_of(F.col("value"))
+    staged = messages.dropDuplicates(MESSAGE_ID).withColumn("_json", json_of(F.col("value")))
+    v = F.col("_json")
     obj = is_json_object(v)
-    return messages.dropDuplicates(MESSAGE_ID).select(
+    return staged.select(
         *MESSAGE_ID,
         F.when(obj, json_long_or_digits(json_field(v, "key"))).alias("key"),
         F.when(obj, json_string(json_field(v, "image"))).alias("image"),
