@@ -14,6 +14,18 @@ from millrace.functions import numbers as N
 from millrace.functions.messages import MESSAGE_ID, json_field, json_long_or_digits, json_of, json_string, is_json_object, utf8_text
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """The ``columns`` of rows meeting ``condition``, as a zero-or-one-row explode.
+
+    A plain filter on a column computed in earlier projections is pushed below
+    them with the expressions substituted back in, so costly checks would run
+    in the filter and again in the projection. A generator reads the computed
+    column, so every check runs once per row.
+    """
+    kept = F.when(condition, F.array(F.struct(*columns))).otherwise(F.array())
+    return df.select(F.explode(kept).alias("_row")).select("_row.*")
+
+
 def _colons(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(":"), F.lit("")))
 
@@ -74,8 +86,8 @@ def check_keyed_lines(df: DataFrame, dim: int, line: str = "value") -> DataFrame
 def parse_keyed_lines(df: DataFrame, dim: int, line: str = "value", keep: tuple[str, ...] = ("path", "line_no")) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejected)``: valid has ``*keep, key, features``; rejected ``*keep, value, reason``."""
     checked = check_keyed_lines(df, dim, line)
-    valid = checked.where(F.col("reason").isNull()).select(*keep, "key", "features")
-    rejected = checked.where(F.col("reason").isNotNull()).select(*keep, F.col(line).alias("value"), "reason")
+    valid = rows_where(checked, F.col("reason").isNull(), [*keep, "key", "features"])
+    rejected = rows_where(checked, F.col("reason").isNotNull(), [*keep, F.col(line).alias("value"), "reason"])
     return valid, rejected
 
 
@@ -117,7 +129,8 @@ def scorable_requests(requests: DataFrame, dim: int) -> tuple[DataFrame, DataFra
         .otherwise(F.col("_problem"))
     )
     checked = staged.withColumn("reason", reason).withColumnRenamed("_features", "features").drop("_problem")
+    rejected_cols = [c for c in checked.columns if c != "features"]
     return (
-        checked.where(F.col("reason").isNull()).select(*MESSAGE_ID, "key", "features"),
-        checked.where(F.col("reason").isNotNull()).drop("features"),
+        rows_where(checked, F.col("reason").isNull(), [*MESSAGE_ID, "key", "features"]),
+        rows_where(checked, F.col("reason").isNotNull(), rejected_cols),
     )

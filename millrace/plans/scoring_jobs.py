@@ -76,8 +76,8 @@ def score_text_files(spark: SparkSession, pattern: str, output: str, quarantine:
     """
     checked = records.check_keyed_lines(files.text_scan(spark, pattern), dim).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked.where(F.col("reason").isNotNull()).select("path", "value", "reason").write.parquet(quarantine)
-        valid = checked.where(F.col("reason").isNull())
+        records.rows_where(checked, F.col("reason").isNotNull(), ["path", "value", "reason"]).write.parquet(quarantine)
+        valid = records.rows_where(checked, F.col("reason").isNull(), ["key", "features"])
         scored = scoring.batch_score(valid, loader or scoring.FixedModelLoader(dim), dim)
         files.json_lines_sink(scoring.widen_scores(scored), output)
     finally:
@@ -87,7 +87,7 @@ def score_text_files(spark: SparkSession, pattern: str, output: str, quarantine:
 
 def score_vectors(vectors: DataFrame, loader, dim: int) -> DataFrame:
     """``imageKey, pred0..`` for rows of ``feature_vectors`` without a problem."""
-    valid = vectors.where(F.col("problem").isNull())
+    valid = records.rows_where(vectors, F.col("problem").isNull(), ["key", "features"])
     return scoring.widen_scores(scoring.batch_score(valid, loader, dim))
 
 
@@ -97,7 +97,7 @@ def score_jdbc_table(spark: SparkSession, url: str, source_table: str, results_t
     images = jdbc.jdbc_scan(spark, url, source_table, split_by="key", schema="key BIGINT, image STRING", properties=properties)
     vectors = records.feature_vectors(images, dim).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors.where(F.col("problem").isNotNull()).select("key", "problem").write.parquet(quarantine)
+        records.rows_where(vectors, F.col("problem").isNotNull(), ["key", "problem"]).write.parquet(quarantine)
         scores = score_vectors(vectors, loader or scoring.FixedModelLoader(dim), dim)
         jdbc.jdbc_upsert(scores, url, results_table, RESULT_COLUMNS, ["imageKey"], properties=properties)
     finally:
@@ -212,7 +212,7 @@ def score_job(spark: SparkSession, source: str, sink: str, input: str, output: s
         else:
             images = spark.read.parquet(input) if "/" in input else spark.read.table(input)
         vectors = records.feature_vectors(images.select("key", "image"), dim)
-        vectors.where(F.col("problem").isNotNull()).write.parquet(quarantine)
+        records.rows_where(vectors, F.col("problem").isNotNull(), ["key", "problem"]).write.parquet(quarantine)
         scores = score_vectors(vectors, loader, dim)
     if sink == "text":
         files.json_lines_sink(scores, output)

@@ -152,7 +152,8 @@ def payload_stream(requests: DataFrame) -> DataFrame:
 
 def request_lines_to_messages(lines: DataFrame, dim: int) -> DataFrame:
     """Valid keyed lines as JSON request messages with a null key."""
-    valid = records.check_keyed_lines(lines, dim).where(F.col("reason").isNull())
+    checked = records.check_keyed_lines(lines, dim)
+    valid = records.rows_where(checked, F.col("reason").isNull(), ["key", "value"])
     payload = F.substring_index(F.col("value"), ":", -1)
     return valid.select(
         F.lit(None).cast("binary").alias("key"),
