@@ -142,6 +142,7 @@ def span_list(spans: str):
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Counts of each fixed format for every document, a digest of their spans, and the list of all spans."""
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return find_personal_data(docs).select(
         "doc_id", *counts, F.sha2(span_list("base").cast("binary"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
