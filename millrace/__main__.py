@@ -1,7 +1,11 @@
 """Run one job over a data folder and write its result as Parquet.
 
     python -m millrace JOB DATA_DIR OUTPUT [--master local[8]]
+    python -m millrace score INPUT OUTPUT --source text --sink topic --work FOLDER [--model FILE]
     python -m millrace --list
+
+``score`` runs the scoring job between any two of its transports; see
+:func:`millrace.plans.scoring_jobs.score_job` for what INPUT and OUTPUT name.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None)
+    for option in ("--source", "--sink", "--work", "--model", "--source-table"):
+        parser.add_argument(option, help="for the job score")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -42,12 +48,20 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(available.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.job == "score":
+        available["score"] = None
+        if not (args.source and args.sink and args.work):
+            parser.error("score needs --source, --sink and --work")
     if args.job not in available or not args.data_dir or not args.output:
         parser.error("give a job from --list, a data folder and an output folder")
     from millrace.session import build_session, ship_package
 
     spark = build_session(f"millrace-{args.job}", master=args.master)
     ship_package(spark)
+    if args.job == "score":
+        scoring_jobs.score_job(spark, args.source, args.sink, args.data_dir, args.output, args.work,
+                               source_table=args.source_table, model=args.model)
+        return 0
     available[args.job](spark, args.data_dir).write.parquet(args.output)
     return 0
 

@@ -8,7 +8,7 @@ field, a JSON string for a ``STRING`` field) rather than converted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -35,6 +35,14 @@ ENVELOPE_SCHEMA = StructType(
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
+# The write that put a message into a topic folder; offsets there are unique within it.
+RUN = "run"
+
+
+def message_id(df: DataFrame) -> list[str]:
+    """The columns that identify a message of ``df``."""
+    return MESSAGE_ID + ([RUN] if RUN in df.columns else [])
+
 
 def utf8_text(data: Column) -> Column:
     """Bytes as UTF-8 text, invalid sequences replaced by U+FFFD; null stays null."""
@@ -42,9 +50,17 @@ def utf8_text(data: Column) -> Column:
 
 
 def json_of(data: Column) -> Column:
-    """Variant of bytes holding valid UTF-8 JSON, else null."""
+    """Variant of bytes that hold one valid UTF-8 JSON value and nothing else, else null.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array whose second is the text's own hash: anything behind the
+    value moves or loses the hash. Of members with the same name the last counts,
+    if the session allows them (see :mod:`millrace.session`).
+    """
     text = data.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    seal = F.xxhash64(text)
+    pair = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _type_of(v: Column) -> Column:

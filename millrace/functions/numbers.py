@@ -46,9 +46,11 @@ def all_decimal_fields(text: Column, dim: int) -> Column:
     """True when every one of the ``dim`` comma-separated fields is a decimal number.
 
     One regex pass replaces every valid field by ``#``; the text must then read
-    ``#,#,...,#`` (an empty or bad field leaves something else in its place).
+    ``#,#,...,#`` (an empty or bad field leaves something else in its place),
+    and must not have held a ``#`` of its own.
     """
-    return F.regexp_replace(text, F.lit(_DECIMAL_FIELD), F.lit("#")) == F.lit(",".join(["#"] * dim))
+    marked = F.regexp_replace(text, F.lit(_DECIMAL_FIELD), F.lit("#")) == F.lit(",".join(["#"] * dim))
+    return marked & ~F.contains(text, F.lit("#"))
 
 
 def float_vector(text: Column) -> Column:

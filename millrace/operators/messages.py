@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from millrace.functions.messages import MESSAGE_ID, json_of, key_text, typed_json_fields, utf8_text
+from millrace.functions.messages import json_of, key_text, message_id, typed_json_fields, utf8_text
 
 
 def dedupe_messages(df: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; idempotent."""
-    return df.dropDuplicates(MESSAGE_ID)
+    """One row per message: ``(topic, partition, offset)``, and ``run`` in a topic folder; idempotent."""
+    return df.dropDuplicates(message_id(df))
 
 
 def message_audit(df: DataFrame) -> DataFrame:
@@ -89,13 +89,13 @@ def topic_head(df: DataFrame, n: int = 10) -> DataFrame:
     return firsts.select("partition", "offset", utf8_text(F.col("value")).alias("value_text"))
 
 
-def minute_counts(df: DataFrame) -> DataFrame:
-    """Messages and value bytes per topic per UTC minute of the message timestamp."""
+def minute_counts(df: DataFrame, size: Column | None = None) -> DataFrame:
+    """Messages and value bytes per topic per UTC minute of the message timestamp; ``size`` may hold a value's bytes."""
     return (
         df.groupBy("topic", F.window("timestamp", "1 minute").start.alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"),
+            F.coalesce(F.sum(F.octet_length("value") if size is None else size), F.lit(0)).cast("bigint").alias("bytes"),
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from millrace.functions import numbers as N
-from millrace.functions.messages import MESSAGE_ID, json_field, json_long_or_digits, json_of, json_string, is_json_object, utf8_text
+from millrace.functions.messages import json_field, json_long_or_digits, json_of, json_string, is_json_object, message_id, utf8_text
 
 
 def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
@@ -106,21 +106,22 @@ def request_rows(messages: DataFrame) -> DataFrame:
     """JSON scoring requests ``{"key": 7, "image": "..."}`` as rows, one per distinct message.
 
     ``key`` is a JSON integer or a string of digits fitting 64 bits, ``image`` a
-    JSON string; ``corrupt`` holds the text of values that are not JSON objects.
+    JSON string; ``corrupt`` holds the text of values that are not JSON objects,
+    and ``value`` the bytes of every message.
     """
-    staged = messages.dropDuplicates(MESSAGE_ID).withColumn("_json", json_of(F.col("value")))
+    staged = messages.dropDuplicates(message_id(messages)).withColumn("_json", json_of(F.col("value")))
     v = F.col("_json")
     obj = is_json_object(v)
     return staged.select(
-        *MESSAGE_ID,
+        *message_id(messages), "value",
         F.when(obj, json_long_or_digits(json_field(v, "key"))).alias("key"),
         F.when(obj, json_string(json_field(v, "image"))).alias("image"),
         F.when(~obj, utf8_text(F.col("value"))).alias("corrupt"),
     )
 
 
-def scorable_requests(requests: DataFrame, dim: int) -> tuple[DataFrame, DataFrame]:
-    """``(valid, rejected)`` requests: valid ones carry ``key, features``."""
+def checked_requests(requests: DataFrame, dim: int) -> DataFrame:
+    """Requests with their ``features`` and ``reason``, which is null for a request that can be scored."""
     staged = with_vector(requests, F.col("image"), dim)
     reason = (
         F.when(F.col("corrupt").isNotNull(), F.lit("corrupt"))
@@ -128,9 +129,4 @@ def scorable_requests(requests: DataFrame, dim: int) -> tuple[DataFrame, DataFra
         .when(F.col("image").isNull(), F.lit("image"))
         .otherwise(F.col("_problem"))
     )
-    checked = staged.withColumn("reason", reason).withColumnRenamed("_features", "features").drop("_problem")
-    rejected_cols = [c for c in checked.columns if c != "features"]
-    return (
-        rows_where(checked, F.col("reason").isNull(), [*MESSAGE_ID, "key", "features"]),
-        rows_where(checked, F.col("reason").isNotNull(), rejected_cols),
-    )
+    return staged.withColumn("reason", reason).withColumnRenamed("_features", "features").drop("_problem")

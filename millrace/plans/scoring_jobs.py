@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from millrace.functions import numbers as N
 from millrace.operators import constraints, records, scoring
 from millrace.session import new_work_dir, spread
-from millrace.sources import files, jdbc
+from millrace.sources import files, jdbc, topics
 from millrace.sources.tables import read_table, table_overwrite
 
 IMAGE_DIM = 784
@@ -60,7 +60,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_messages_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct scoring-request messages decoded, with a corrupt-record column."""
-    return records.request_rows(read_table(spark, data_dir, "image_messages"))
+    return records.request_rows(read_table(spark, data_dir, "image_messages")).drop("value")
 
 
 def read_score_lines(spark: SparkSession, directory: str) -> DataFrame:
@@ -181,31 +181,40 @@ def train_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_linear_softmax(emb, EMBEDDING_DIM, model_path, features="embedding", key="vec_id")
 
 
-BATCH_SOURCES = ("text", "jdbc", "warehouse")
-BATCH_SINKS = ("text", "jdbc", "warehouse")
+SOURCES = SINKS = ("text", "jdbc", "warehouse", "topic", "payload")
 
 
 def score_job(spark: SparkSession, source: str, sink: str, input: str, output: str, work: str,
               loader=None, dim: int = IMAGE_DIM, source_table: str | None = None,
-              properties: dict[str, str] | None = None) -> DataFrame:
+              properties: dict[str, str] | None = None, model: str | None = None) -> DataFrame:
     """The scoring job for a chosen source and sink, chosen separately.
 
     Sources: ``text`` (a file pattern of keyed lines), ``jdbc`` (``input`` is
     a URL, ``source_table`` the table) and ``warehouse`` (a table name or Parquet
-    path of ``key, image``). Sinks: ``text`` (JSON lines in a folder), ``jdbc``
-    (``output`` is ``url|table``, upserted by ``imageKey``) and ``warehouse``
-    (replaced). Streams use :mod:`millrace.streaming.scoring`. Unknown names raise.
+    path of ``key, image``), ``topic`` and ``payload`` (``input`` is
+    ``location|topic`` of JSON requests, the second without keys). Sinks: ``text``
+    (JSON lines in a folder), ``jdbc`` (``output`` is ``url|table``, upserted by
+    ``imageKey``), ``warehouse`` (replaced), ``topic`` and ``payload`` (``output`` is
+    ``location|topic``, JSON scores). Topics are read to their present end; to
+    follow one, use :func:`millrace.streaming.jobs.score_stream`. ``model`` is a saved
+    model's path; without it and ``loader`` the fixed model scores. Unknown names raise.
     """
-    if source not in BATCH_SOURCES:
-        raise ValueError(f"unknown source {source!r}; expected one of {BATCH_SOURCES}")
-    if sink not in BATCH_SINKS:
-        raise ValueError(f"unknown sink {sink!r}; expected one of {BATCH_SINKS}")
-    loader = loader or scoring.FixedModelLoader(dim)
+    if source not in SOURCES:
+        raise ValueError(f"unknown source {source!r}; expected one of {SOURCES}")
+    if sink not in SINKS:
+        raise ValueError(f"unknown sink {sink!r}; expected one of {SINKS}")
+    loader = loader or (scoring.SavedModelLoader(model) if model else scoring.FixedModelLoader(dim))
     quarantine = os.path.join(work, "quarantine")
     if source == "text":
         valid, rejected = records.parse_keyed_lines(files.text_scan(spark, input), dim, keep=("path",))
         rejected.write.parquet(quarantine)
         scores = scoring.widen_scores(scoring.batch_score(valid, loader, dim))
+    elif source in ("topic", "payload"):
+        location, topic = input.rsplit("|", 1)
+        requests = topics.read_topics(spark, location, [topic])
+        checked = records.checked_requests(records.request_rows(topics.keyless(requests) if source == "payload" else requests), dim)
+        records.rows_where(checked, F.col("reason").isNotNull(), ["value", "reason"]).write.parquet(quarantine)
+        scores = scoring.widen_scores(scoring.batch_score(checked.select("key", "features"), loader, dim))
     else:
         if source == "jdbc":
             images = jdbc.jdbc_scan(spark, input, source_table, split_by="key", schema="key BIGINT, image STRING", properties=properties)
@@ -217,6 +226,11 @@ def score_job(spark: SparkSession, source: str, sink: str, input: str, output: s
     if sink == "text":
         files.json_lines_sink(scores, output)
         return read_score_lines(spark, output)
+    if sink in ("topic", "payload"):
+        location, topic = output.rsplit("|", 1)
+        topics.payload_write(scores.select(F.encode(F.to_json(F.struct("*")), "UTF-8").alias("value")), location, topic)
+        sent = topics.read_topics(spark, location, [topic]).select(F.from_json(F.col("value").cast("string"), SCORE_SCHEMA).alias("s"))
+        return sent.select("s.*")
     if sink == "jdbc":
         url, table = output.rsplit("|", 1)
         jdbc.jdbc_upsert(scores, url, table, RESULT_COLUMNS, ["imageKey"], properties=properties)

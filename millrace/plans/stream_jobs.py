@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import scoring
 from millrace.plans.scoring_jobs import IMAGE_DIM
 from millrace.session import new_work_dir
+from millrace.sources import topics
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    return stream_table(spark, data_dir, name, schema, max_files_per_trigger=1)
+    return stream_table(spark, data_dir, name, schema)
 
 
 def _twice(run) -> None:
@@ -48,7 +49,7 @@ def stream_resume(spark: SparkSession, data_dir: str, consumer: str = "archive-c
     work = new_work_dir(spark, "stream-resume")
     sink, ckpt = os.path.join(work, "table"), os.path.join(work, "consumers", consumer)
     _twice(lambda: jobs.copy_topic(_stream(spark, data_dir, "topic_messages"), sink, ckpt))
-    return spark.read.parquet(sink).select("topic", "partition", "offset", "key", "value")
+    return jobs.copied_topic(spark, sink).select("topic", "partition", "offset", "key", "value")
 
 
 def topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def score_payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "score-payloads")
     out, ckpt = os.path.join(work, "topics"), os.path.join(work, "checkpoint")
     loader = scoring.FixedModelLoader(IMAGE_DIM)
-    _twice(lambda: jobs.score_stream(jobs.payload_stream(_stream(spark, data_dir, "image_messages")), out, ckpt,
+    _twice(lambda: jobs.score_stream(topics.keyless(_stream(spark, data_dir, "image_messages")), out, ckpt,
                                      loader, IMAGE_DIM, out_topic="digit_score_payloads"))
     return jobs.scores_from_topic(spark, out, "digit_score_payloads")
 

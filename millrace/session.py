@@ -35,6 +35,8 @@ def build_session(app_name: str = "millrace", master: str | None = None, **conf:
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A JSON object may name a member twice; the last one counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)

@@ -12,25 +12,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import os
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.storage import empty_files, open_store, qualified
+
 _MAX_NAME = 200
 
 
 def read_blob_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per file: ``path, modification_time, length, content``.
-
-    Spark's file scan makes no split for a zero-length file, so empty files do
-    not appear; list them separately when they matter.
-    """
+    """One row per file, empty ones included: ``path, modification_time, length, content``."""
     df = spark.read.format("binaryFile").load(pattern)
-    return df.select(
-        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
-    )
+    full = df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    empty = spark.createDataFrame(empty_files(spark, pattern), "path string, ms long")
+    return full.where("length > 0").unionByName(empty.select(
+        "path", F.timestamp_millis("ms").alias("modification_time"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content")))
 
 
 def blob_messages(files: DataFrame) -> DataFrame:
@@ -58,9 +56,7 @@ def _writer(directory: str):
         import hashlib
         import uuid
 
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(directory) if "://" in directory else (pafs.LocalFileSystem(), directory)
+        filesystem, root = open_store(directory)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             sizes, digests = [], []
@@ -87,8 +83,9 @@ def export_blobs(values: DataFrame, directory: str, key: str = "key", value: str
     the result holds ``key, name, length, md5`` of the files as written (Spark's
     file readers skip zero-length files, so they cannot do this check).
     """
+    directory = qualified(values.sparkSession, directory)
     named = values.select(F.col(key).alias("key"), file_name_for(F.col(key)).alias("name"), F.col(value).alias("value"))
     done = named.select("name", "value").mapInPandas(_writer(directory), "name string, length long, md5 string")
-    written = os.path.join(directory, "_written") if "://" not in directory else directory.rstrip("/") + "/_written"
+    written = directory.rstrip("/") + "/_written"
     done.write.parquet(written)
     return named.select("key", "name").join(done.sparkSession.read.parquet(written), "name")

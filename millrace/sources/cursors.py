@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.sql import SparkSession
 
-def _fs(path: str):
-    from pyarrow import fs as pafs
+from millrace.sources.storage import open_store, qualified
 
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+def _fs(path: str):
+    return open_store(qualified(SparkSession.active(), path))
 
 
 def save_state(path: str, state: dict) -> None:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def text_scan(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per line of the files matching ``pattern``: ``path, value``."""
-    return spark.read.text(pattern).select(F.col("_metadata.file_path").alias("path"), "value")
+    """One row per line of the files matching ``pattern``: ``path, value``. Only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(pattern).select(F.col("_metadata.file_path").alias("path"), "value")
 
 
 def text_sink(lines: DataFrame, path: str, column: str = "value") -> None:

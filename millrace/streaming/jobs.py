@@ -10,11 +10,13 @@ state in the checkpoint too; large state belongs in the RocksDB state store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from millrace.functions.messages import ENVELOPE_SCHEMA, MESSAGE_ID, utf8_text
+from millrace.functions.messages import MESSAGE_ID, message_id, utf8_text
 from millrace.functions.numbers import trim_white
 from millrace.operators import kv, messages, records, scoring, staff
 from millrace.operators import text as text_ops
@@ -82,22 +84,28 @@ def kv_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 # Messages -----------------------------------------------------------------------------------------
 
-def copy_topic(source: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """A consumer copying messages once each into a Parquet table (exactly-once file sink)."""
-    unique = source.dropDuplicates(MESSAGE_ID).select("topic", "partition", "offset", "key", "value")
-    run_to_end(_start(unique, checkpoint, path=sink, state_partitions=state_partitions))
+def copy_topic(source: DataFrame, sink: str, checkpoint: str) -> None:
+    """A consumer copying every delivery of a topic into a Parquet table (exactly-once file sink).
+
+    Redelivered copies are dropped when the table is read, so the consumer keeps no state.
+    """
+    rows = source.select(*message_id(source), "key", "value")
+    run_to_end(_start(rows, checkpoint, path=sink))
+
+
+def copied_topic(spark: SparkSession, sink: str) -> DataFrame:
+    return messages.dedupe_messages(spark.read.parquet(sink))
 
 
-def minute_counts(source: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Messages and bytes per topic per event-time minute, late messages included."""
-    counts = messages.minute_counts(source.dropDuplicates(MESSAGE_ID))
-    run_to_end(_start(counts, checkpoint, foreach=keyed_log_writer(sink), state_partitions=state_partitions))
+def minute_counts(source: DataFrame, sink: str, checkpoint: str) -> None:
+    """Logs identity, time and size of every delivery; late messages are rows like any others."""
+    rows = source.select(*message_id(source), "timestamp", F.octet_length("value").alias("size"))
+    run_to_end(_start(rows, checkpoint, path=sink))
 
 
 def minute_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return read_keyed_log(spark, sink, ["topic", "window_start"], ["messages"]).select(
-        "topic", "window_start", "messages", "bytes"
-    )
+    """Messages and bytes per topic per event-time minute, each message counted once."""
+    return messages.minute_counts(messages.dedupe_messages(spark.read.parquet(sink)), F.col("size"))
 
 
 # Scoring ------------------------------------------------------------------------------------------
@@ -107,31 +115,35 @@ SCORE_MESSAGE_SCHEMA = StructType(
 )
 
 
+def _batch_run(checkpoint: str, batch_id: int) -> str:
+    """The name under which a query publishes a micro-batch, the same when it is replayed."""
+    return f"{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:16]}-{batch_id}"
+
+
 def score_stream(requests: DataFrame, location: str, checkpoint: str, loader, dim: int,
                  out_topic: str = "digit_scores", quarantine_topic: str = "digit_requests_rejected",
                  options: dict[str, str] | None = None) -> None:
-    """Streaming scoring: requests from a topic, JSON scores to ``out_topic``, rejects quarantined."""
-    decoded = records.request_rows(requests.select(*ENVELOPE_SCHEMA.fieldNames()))
-    valid, rejected = records.scorable_requests(decoded, dim)
-    ident = F.struct("partition", "offset", "key")
-    scored = scoring.batch_score(valid.withColumn("ident", ident), loader, dim, key="ident")
-    widened = scored.select(
-        F.col("key.partition").alias("partition"), F.col("key.offset").alias("offset"),
-        F.col("key.key").alias("imageKey"), *[F.col("scores")[i].alias(f"pred{i}") for i in range(scoring.CLASSES)],
-    )
-    outputs = widened.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.to_json(F.struct("imageKey", *[f"pred{i}" for i in range(scoring.CLASSES)])), "UTF-8").alias("value"),
-        F.lit(out_topic).alias("topic"), "partition", "offset",
-    )
-    quarantined = rejected.select(
-        F.encode(F.col("reason"), "UTF-8").alias("key"),
-        F.coalesce(F.encode(F.col("corrupt"), "UTF-8"), F.encode(F.to_json(F.struct("key", "image")), "UTF-8")).alias("value"),
-        F.lit(quarantine_topic).alias("topic"), "partition", "offset",
-    )
-    out = outputs.unionByName(quarantined).withColumn("timestamp", F.current_timestamp())
-    run_to_end(with_state_partitions(requests.sparkSession, None,
-                                     lambda: topics.publish_stream(out, location, checkpoint, options=options)))
+    """Streaming scoring: requests from a topic, JSON scores to ``out_topic``.
+
+    Rejected requests go to ``quarantine_topic`` as they came, keyed by the reason.
+    Each request is parsed once, and a replayed micro-batch adds nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = records.checked_requests(batch, dim).persist()
+        try:
+            valid = checked.where("reason is null").select("key", "features")
+            names = scoring.score_columns()
+            outputs = scoring.widen_scores(scoring.batch_score(valid, loader, dim)).select(
+                F.lit(None).cast("binary").alias("key"), F.encode(F.to_json(F.struct(*names)), "UTF-8").alias("value"),
+                F.lit(out_topic).alias("topic"))
+            rejected = checked.where("reason is not null").select(
+                F.encode("reason", "UTF-8").alias("key"), "value", F.lit(quarantine_topic).alias("topic"))
+            topics.publish(outputs.unionByName(rejected), location, options=options, run=_batch_run(checkpoint, batch_id))
+        finally:
+            checked.unpersist()
+
+    run_to_end(_start(records.request_rows(requests), checkpoint, foreach=write, mode="append"))
 
 
 def scores_from_topic(spark: SparkSession, location: str, out_topic: str = "digit_scores") -> DataFrame:
@@ -141,15 +153,6 @@ def scores_from_topic(spark: SparkSession, location: str, out_topic: str = "digi
     return msgs.select(parsed).select("s.*")
 
 
-def payload_stream(requests: DataFrame) -> DataFrame:
-    """Keyless payloads: only the value bytes (and the delivery identity) of each message.
-
-    :func:`millrace.sources.topics.payload_read` gives the same columns from a topic location.
-    """
-    return requests.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",
-                           F.lit(None).cast("timestamp").alias("timestamp"))
-
-
 def request_lines_to_messages(lines: DataFrame, dim: int) -> DataFrame:
     """Valid keyed lines as JSON request messages with a null key."""
     checked = records.check_keyed_lines(lines, dim)
@@ -165,13 +168,14 @@ def files_to_topic(spark: SparkSession, directory: str, location: str, checkpoin
                    topic: str = "digit_requests", max_files: int = 1) -> None:
     """Publish valid keyed lines of text files as JSON requests, ``max_files`` files per trigger.
 
-    Each micro-batch is published with a batch write; a micro-batch replayed
-    after a failure publishes again (at least once, as with a Kafka producer).
+    A micro-batch replayed after a failure replaces what it published in a topic
+    folder; Kafka gets it again (at least once, as from any producer).
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(directory)
+    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).option("lineSep", "\n").text(directory)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topics.publish(request_lines_to_messages(batch, dim).withColumn("topic", F.lit(topic)), location)
+        topics.publish(request_lines_to_messages(batch, dim).withColumn("topic", F.lit(topic)), location,
+                       run=_batch_run(checkpoint, batch_id))
 
     run_to_end(_start(lines, checkpoint, foreach=publish, mode="append"))
 

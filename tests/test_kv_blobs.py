@@ -66,3 +66,10 @@ def test_blob_roundtrip_on_table(spark, sf_test):
     source = pq.read_table(f"{sf_test}/blob_files.parquet").to_pylist()
     got = {r.path: (r.length, r.md5) for r in kv_jobs.blob_roundtrip(spark, sf_test).collect()}
     assert got == {f["path"]: (len(f["content"]), hashlib.md5(f["content"]).hexdigest()) for f in source}
+
+
+def test_folder_read_includes_empty_files(spark, tmp_path):
+    (tmp_path / "a b.txt").write_bytes(b"xy")
+    (tmp_path / "none").write_bytes(b"")
+    got = {r.path.rsplit("/", 1)[1]: (r.length, bytes(r.content)) for r in blobs.read_blob_files(spark, str(tmp_path)).collect()}
+    assert sorted(got.values()) == [(0, b""), (2, b"xy")]

@@ -118,5 +118,24 @@ def test_file_topic_offsets_stay_unique_across_writes(spark, tmp_path):
     batch = spark.createDataFrame([(bytearray(b"a"), "x"), (bytearray(b"b"), "x")], "value binary, topic string")
     topics.publish(batch, loc)
     topics.publish(batch, loc)
-    offsets = [r.offset for r in topics.read_topics(spark, loc, ["x"]).collect()]
-    assert len(offsets) == 4 and len(set(offsets)) == 4
+    rows = topics.read_topics(spark, loc, ["x"]).collect()
+    assert len(rows) == 4 and len({(r.run, r.offset) for r in rows}) == 4
+
+
+def test_first_write_to_a_uri_and_repeated_run(spark, tmp_path):
+    loc = f"file://{tmp_path}/new/topics"
+    batch = spark.createDataFrame([(bytearray(b"a"), ""), (bytearray(b"b"), "x")], "value binary, topic string")
+    for _ in range(2):
+        topics.publish(batch, loc, run="batch-7")
+    assert sorted(r.topic for r in topics.read_topics(spark, loc).collect()) == ["", "x"]
+
+
+def test_only_whole_json_values_count(spark):
+    # Made-up messages: broken off, followed by more text, and with a member named twice.
+    texts = ['{"id": 1}', '{"id": 1} x', '{"id": 1', "1] x", "1,2", "", '{"id": 1, "id": 2}', '"u1"', '"u1" x']
+    df = spark.createDataFrame([(bytearray(t.encode()), "notes", 0, i) for i, t in enumerate(texts)], "value binary, topic string, partition int, offset long")
+    rows = sorted(ops.json_messages_to_rows(df, ops.NOTE_SCHEMA).collect(), key=lambda r: r.offset)
+    assert [r.id for r in rows] == [1, None, None, None, None, None, 2, None, None]
+    assert [r.corrupt is None for r in rows] == [True, False, False, False, False, False, True, False, False]
+    keys = df.withColumnRenamed("value", "key").withColumn("value", ops.F.lit(None).cast("binary"))
+    assert [r.key_text for r in ops.message_audit(keys).orderBy("offset").collect()][7:] == ["u1", '"u1" x']

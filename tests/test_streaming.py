@@ -48,10 +48,10 @@ def test_copy_topic_resumes_without_repeats(spark, folders):
     _envelopes(spark, first).write.parquet(str(src / "p0"))
     jobs.copy_topic(_stream(spark, src, ENVELOPE), sink, ckpt)
     jobs.copy_topic(_stream(spark, src, ENVELOPE), sink, ckpt)
-    assert spark.read.parquet(sink).count() == 2
+    assert jobs.copied_topic(spark, sink).count() == 2
     _envelopes(spark, [(b"b", "t", 0, 1, T0), (b"c", "t", 1, 0, T0)]).write.parquet(str(src / "p1"))
     jobs.copy_topic(_stream(spark, src, ENVELOPE), sink, ckpt)
-    assert sorted((r.partition, r.offset) for r in spark.read.parquet(sink).collect()) == [(0, 0), (0, 1), (1, 0)]
+    assert sorted((r.partition, r.offset) for r in jobs.copied_topic(spark, sink).collect()) == [(0, 0), (0, 1), (1, 0)]
 
 
 def test_minute_counts_stream_keeps_late_messages(spark, folders):
