@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.session import new_work_dir
 
 #: Text that a task holds as Python objects at once; a single longer text is still taken whole.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -66,6 +67,29 @@ def bounded_sample(ids: DataFrame, column: str, most: int) -> DataFrame:
     return ids.select(column).distinct().orderBy(F.xxhash64(column), column).limit(most)
 
 
+def likely_among(rows: DataFrame, ids: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """The rows whose ``id`` may be among ``ids``: all that are, and a few that aren't.
+
+    Spares a join most of the rows that it would shuffle in vain. The ids' hashes set
+    bits in a map of ``bits`` bits (4 MB), whatever their number, so with very many
+    ids more rows pass, but none is lost.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    parts = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("n")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
+    table = np.zeros((bits // 32768 + 2, 4096), np.uint8)
+    for part in parts:
+        table[part["n"]] = np.frombuffer(part["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def marked(numbers: pa.Array, places: pa.Array) -> pa.Array:
+        n, p = numbers.to_numpy(), places.to_numpy()
+        return pa.array((shared.value[n, p // 8] >> (p % 8).astype(np.uint8) & 1).astype(bool))
+
+    return rows.where(marked(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+
+
 def id_remainder(column: str, divisor: int):
     """CRC-32 of an id written as text, modulo ``divisor``: splits rows into folds that never change."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

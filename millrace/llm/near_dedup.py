@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common import map_texts, written
+from millrace.llm.common import likely_among, map_texts, written
 from millrace.llm.components import connected_components
 
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**28 = 1.5e-5.
@@ -209,8 +209,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def make():
         return lambda doc_id, text: (doc_id, shingle_set(text, words_each).tobytes())
 
-    involved = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-    sets = written(map_texts(texts.join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
+    involved = written(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct(), "involved")
+    sets = written(map_texts(likely_among(texts, involved).join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
     links = written(_confirmed(candidates, sets, percent), "links")
     groups = connected_components(links)
 
