@@ -117,3 +117,21 @@ def rows_to_json_messages(df: DataFrame, topic: str, key: str | None = None) ->
     value = F.encode(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), "UTF-8")
     k = F.encode(F.col(key).cast("string"), "UTF-8") if key else F.lit(None).cast("binary")
     return df.select(k.alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
+
+
+def topic_completeness(df: DataFrame) -> DataFrame:
+    """Distinct messages, copies and missing offsets of each topic partition.
+
+    A gap starts where an offset's successor is in no row. Successors are looked
+    up by their full identity, so a large partition is spread over all tasks.
+    """
+    ident = ["topic", "partition", "offset"]
+    seen = df.groupBy(*ident).agg(F.count("*").alias("rows"))
+    totals = seen.groupBy("topic", "partition").agg(
+        F.count("*").alias("messages"), (F.sum("rows") - F.count("*")).alias("copies"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    after = seen.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
+    gaps = after.join(seen.select(*ident), ident, "left_anti").groupBy("topic", "partition").agg(F.min("offset").alias("gap"))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
+    return totals.join(gaps, ["topic", "partition"], "left").select(
+        *totals.columns, missing.alias("missing"), F.when(missing > 0, F.col("gap")).alias("first_missing"))

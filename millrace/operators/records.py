@@ -102,7 +102,7 @@ def feature_vectors(df: DataFrame, dim: int, key: str = "key", image: str = "ima
 REQUEST_SCHEMA = StructType([StructField("key", LongType()), StructField("image", StringType())])
 
 
-def request_rows(messages: DataFrame) -> DataFrame:
+def request_rows(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """JSON scoring requests ``{"key": 7, "image": "..."}`` as rows, one per distinct message.
 
     ``key`` is a JSON integer or a string of digits fitting 64 bits, ``image`` a
@@ -113,7 +113,7 @@ def request_rows(messages: DataFrame) -> DataFrame:
     v = F.col("_json")
     obj = is_json_object(v)
     return staged.select(
-        *message_id(messages), "value",
+        *message_id(messages), "value", *keep,
         F.when(obj, json_long_or_digits(json_field(v, "key"))).alias("key"),
         F.when(obj, json_string(json_field(v, "image"))).alias("image"),
         F.when(~obj, utf8_text(F.col("value"))).alias("corrupt"),

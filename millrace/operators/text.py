@@ -83,3 +83,18 @@ def distinct_words_approx(df: DataFrame, text: str = "value", rsd: float = 0.01)
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
         F.count(F.lit(1)).alias("tokens"),
     )
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """For each word and file (``path``): occurrences, first line, and a weight that grows with the word's rarity.
+
+    The weight is the occurrences times the logarithm of all files over those
+    that hold the word. Copies of a line (``path, line_no``) count once.
+    """
+    unique = lines.dropDuplicates(["path", "line_no"])
+    files = unique.agg(F.countDistinct("path").alias("files"))
+    counts = tokenize(unique, "value", keep=("path", "line_no")).groupBy("word", "path").agg(
+        F.count("*").alias("n"), F.min("line_no").alias("first_line"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("held"))
+    weight = F.col("n") * F.log(files.scalar() / F.col("held"))
+    return counts.join(spread, "word").select("word", "path", "n", "first_line", weight.alias("weight"))

@@ -129,6 +129,12 @@ def events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_from_messages(topics.read_topics(spark, out))
 
 
+def topic_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost and redelivered messages of all archived topics."""
+    tables = [read_table(spark, data_dir, t).select("topic", "partition", "offset") for t in ("topic_messages", "image_messages", "staff_messages")]
+    return ops.topic_completeness(tables[0].unionByName(tables[1]).unionByName(tables[2]))
+
+
 # DuckDB statements over the same tables that state what the message jobs return.
 DEDUPE_MESSAGES_SQL = "SELECT DISTINCT key, value, topic, partition, \"offset\", timestamp FROM topic_messages"
 

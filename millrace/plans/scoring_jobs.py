@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -174,6 +174,30 @@ def train_linear_softmax(labelled: DataFrame, dim: int, model_path: str, classes
     return labelled.sparkSession.read.parquet(model_path + ".train_scores")
 
 
+def daily_predictions(messages: DataFrame, loader, dim: int) -> DataFrame:
+    """Messages per UTC day and predicted digit, with their share of the day and the mean of their greatest scores.
+
+    Requests that can't be scored have a null digit. They pass the model as zero
+    vectors, so that each message is read and parsed once.
+    """
+    checked = records.checked_requests(records.request_rows(messages, keep=("timestamp",)), dim)
+    day = F.to_date(F.date_trunc("day", "timestamp"))
+    usable = F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), dim))
+    rows = checked.select(F.struct(day.alias("day"), F.col("reason").isNull().alias("scored")).alias("key"), usable.alias("features"))
+    scores = scoring.batch_score(rows, loader, dim)
+    best = F.array_max("scores")
+    digits = scores.select("key.day", F.when(F.col("key.scored"), F.array_position("scores", best) - 1).cast("int").alias("digit"),
+                           F.when(F.col("key.scored"), best).alias("score"))
+    mix = digits.groupBy("day", "digit").agg(F.count("*").alias("messages"), F.avg("score").alias("mean_score"))
+    total = F.sum("messages").over(Window.partitionBy("day"))
+    return mix.select("day", "digit", "messages", (F.col("messages") / total).alias("share"), "mean_score")
+
+
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mix of predicted digits in the scoring topic."""
+    return daily_predictions(read_table(spark, data_dir, "image_messages"), scoring.FixedModelLoader(IMAGE_DIM), IMAGE_DIM)
+
+
 def train_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a ten-class linear softmax scorer on the labelled embeddings."""
     emb = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")

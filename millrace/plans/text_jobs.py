@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import format_count, initial_between
 from millrace.operators import sketches
 from millrace.operators import text as ops
-from millrace.session import spread
+from millrace.session import new_work_dir, spread
 from millrace.sources import files
 from millrace.sources.tables import read_table
 
@@ -59,6 +61,14 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_items(ops.words(_lines(spark, data_dir)), support=0.005, error=0.001)
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index over the text files, written as a table sorted by word."""
+    lines = spread(read_table(spark, data_dir, "text_lines").select("path", "line_no", "value"))
+    target = os.path.join(new_work_dir(spark, "word-index"), "index")
+    ops.word_index(lines).repartitionByRange("word").sortWithinPartitions("word").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # DuckDB statements over the same tables that state what the jobs return. DuckDB
 # lower-cases İ to a bare i and has no final-sigma rule, so both are spelled out.
 _DUCK_TOKEN = "[\\p{L}\\p{N}_'']+"

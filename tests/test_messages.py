@@ -139,3 +139,9 @@ def test_only_whole_json_values_count(spark):
     assert [r.corrupt is None for r in rows] == [True, False, False, False, False, False, True, False, False]
     keys = df.withColumnRenamed("value", "key").withColumn("value", ops.F.lit(None).cast("binary"))
     assert [r.key_text for r in ops.message_audit(keys).orderBy("offset").collect()][7:] == ["u1", '"u1" x']
+
+
+def test_completeness_finds_gaps_and_copies(spark):
+    rows = [("a", 0, o) for o in (3, 4, 4, 7, 8, 11)] + [("a", 1, 5), ("b", 0, 1), ("b", 0, 2)]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in ops.topic_completeness(spark.createDataFrame(rows, "topic string, partition int, offset long")).collect()}
+    assert got == {("a", 0): (5, 1, 3, 11, 4, 5), ("a", 1): (1, 0, 5, 5, 0, None), ("b", 0): (2, 0, 1, 2, 0, None)}

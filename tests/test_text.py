@@ -143,3 +143,15 @@ def test_windows_only_over_bounded_rows(spark, sf_small):
     assert plan.index("Window") < plan.index("TakeOrderedAndProject")
     freq = text_jobs.frequent_words_approx(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in freq and "MapInArrow" in freq
+
+
+def test_word_index_counts_files_and_lines(spark):
+    import math
+
+    from millrace.operators.text import word_index
+
+    lines = [("p", 1, "Fox fox"), ("p", 1, "Fox fox"), ("p", 2, "owl"), ("q", 5, "OWL"), ("r", 1, "")]
+    got = {(r.word, r.path): (r.n, r.first_line, round(r.weight, 9)) for r in
+           word_index(spark.createDataFrame(lines, "path string, line_no long, value string")).collect()}
+    assert got == {("fox", "p"): (2, 1, round(2 * math.log(3), 9)), ("owl", "p"): (1, 2, round(math.log(1.5), 9)),
+                   ("owl", "q"): (1, 5, round(math.log(1.5), 9))}
