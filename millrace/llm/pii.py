@@ -11,6 +11,7 @@ high confidence are reported too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 #: What a pattern needs: different seed instances, and the mean score of all its instances.
 LEAST_SEEDS, LEAST_CONFIDENCE = 5, 0.9
+#: Share of its word's uses in which a pattern must introduce an identifier; words such as "the" stay out.
+LEAST_SHARE = 0.5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -72,29 +75,36 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
 
 
 def instances(text: str, seeds: list[tuple[int, int, int]]) -> list[tuple]:
-    """``start, end, value, pattern, kind`` of identifier-like tokens; kind is that of the seed they overlap, or None."""
-    found, k = [], 0
+    """``start, end, value, pattern, kind, uses`` of identifier-like tokens.
+
+    The kind is that of the seed they overlap, or None; uses counts the word before them in the whole text.
+    """
+    found, k, words = [], 0, None
     for m in _INSTANCE.finditer(text):
         start, end = m.span(2)
         value = m[2].lower()
-        if sum(map(str.isdigit, value)) < 6:
+        if sum(map(str.isdigit, value)) < 6 or not any(map(str.isalpha, m[1])):
             continue
+        words = words or Counter(text.lower().split())
         while k < len(seeds) and seeds[k][1] <= start:
             k += 1
         kind = seeds[k][2] if k < len(seeds) and seeds[k][0] < end else None
         shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", lambda d: str(len(d[0])), value))
-        found.append((start, end, value, f"{m[1].lower()} {shape[:40]}", kind))
+        found.append((start, end, value, f"{m[1].lower()} {shape[:40]}", kind, words[m[1].lower()] or 1))
     return found
 
 
 def _trusted_patterns(graph: DataFrame) -> DataFrame:
-    """``pattern, kind`` of the patterns whose instances score high, from rows of ``value, pattern, kind``.
+    """``pattern, kind`` of the patterns whose instances score high, from rows of ``value, pattern, kind, uses``.
 
     Each turn is two aggregations over distinct pattern-instance pairs, combined
     before the shuffle, so a pattern with many instances is no hot spot.
     """
-    edges = written(graph.groupBy("pattern", "value").agg(F.min("kind").alias("kind")), "pattern-graph")
+    edges = written(graph.groupBy("pattern", "value").agg(
+        F.min("kind").alias("kind"), F.count("*").alias("n"), F.sum("uses").alias("uses")), "pattern-graph")
     seeds = edges.where("kind is not null").groupBy("pattern").agg(F.count("*").alias("seeds"), F.mode("kind", True).alias("kind"))
+    telling = edges.groupBy("pattern").agg((F.sum("n") / F.sum("uses")).alias("share")).where(F.col("share") >= LEAST_SHARE)
+    seeds = seeds.join(telling, "pattern")
     edges = edges.select("pattern", "value", F.col("kind").isNotNull().cast("double").alias("score"))
     for _ in range(ROUNDS):
         patterns = edges.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
@@ -117,15 +127,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         def row(doc_id, text):
             seeds = fixed_formats(text or "")
             return (doc_id, [dict(zip(("start", "end", "kind"), s)) for s in seeds],
-                    [dict(zip(("start", "end", "value", "pattern", "kind"), i)) for i in instances(text or "", seeds)])
+                    [dict(zip(("start", "end", "value", "pattern", "kind", "uses"), i)) for i in instances(text or "", seeds)])
 
         return row
 
-    tokens = "array<struct<start: int, end: int, value: string, pattern: string, kind: int>>"
+    tokens = "array<struct<start: int, end: int, value: string, pattern: string, kind: int, uses: int>>"
     read = written(map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
                              f"doc_id long, base {_SPANS}, tokens {tokens}", make), "spans")
     graph = read.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*")
-    patterns = _trusted_patterns(graph.select("value", "pattern", "kind"))
+    patterns = _trusted_patterns(graph.select("value", "pattern", "kind", "uses"))
     more = graph.where("kind is null").join(patterns, "pattern").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end", F.col("found").alias("kind"))).alias("more"))
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(_SPANS))),
