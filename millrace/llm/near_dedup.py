@@ -7,11 +7,13 @@ the shingles as a leading-zero count (6 bits) and the 10 bits that follow the
 leading one. Bands of registers are bucket keys. Within a bucket every member is
 compared with a pivot, the member that shares most buckets with others (in a
 group of copies that is the text the others were made from), never with all
-other members, so hot buckets stay linear in their size. Members that stay apart
-from their pivot are then compared with a second pivot, and in buckets of at
-most ``SMALL`` members with every member of another group.
+other members, so what a hot bucket sends on is linear in its size.
 Candidates pass a Jaccard estimate from their registers, corrected for
 accidental register collisions, and are then confirmed on the full sets.
+Members that stay apart from their pivot's group are few, and all the same are
+compared with every member of another group in their buckets: as candidate
+pairs in buckets of at most ``SMALL`` members, and block by block on the full
+sets in larger ones.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Standard errors of the register estimate by which a candidate may fall short and still be confirmed exactly.
 MARGIN = 5.0
-#: Buckets up to this size have all pairs of members compared that the pivots leave apart.
+#: Buckets up to this size list the pairs that their pivots leave apart; larger ones are compared in blocks.
 SMALL = 32
+#: Shingles in a block, on the side of the members and on that of those left apart.
+BLOCK, APART_BLOCK = 1 << 18, 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -64,8 +68,10 @@ def shingle_set(text: str | None, words_each: int) -> np.ndarray:
 
 
 def _probes() -> np.ndarray:
-    """For each register, the order in which it looks for a filled one to copy when it is empty."""
-    return np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=1).astype(np.intp)
+    """For each register, the order in which it looks for a filled one to copy: itself first, so filled ones stay."""
+    order = np.random.default_rng(7).random((REGISTERS, REGISTERS))
+    np.fill_diagonal(order, -1)
+    return np.argsort(order, axis=1).astype(np.intp)
 
 
 def signature(shingles: np.ndarray, probes: np.ndarray) -> bytes:
@@ -171,19 +177,69 @@ def _pivot_pairs(buckets: DataFrame) -> DataFrame:
     return buckets.join(_pivots(buckets), "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
 
 
+def _grouped(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket members with the ``component`` that they belong to so far, their own id if none."""
+    return buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def _open_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` from different groups that share a bucket, for buckets that hold several groups."""
-    grouped = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    grouped = written(grouped.join(several.select("key"), "key", "left_semi"), "open")
-    small = grouped.where(F.col("size") <= SMALL).select("key", "id", "component")
-    other = small.select("key", F.col("id").alias("b"), F.col("component").alias("c"))
-    pairs = small.join(other, "key").where("id < b and component <> c").select(F.col("id").alias("a"), "b")
-    large = grouped.where(F.col("size") > SMALL)
-    first = _pivots(large).select("key", F.col("component").alias("c"))
-    apart = large.join(first, "key").where("component <> c").drop("c")
-    second = _pivots(apart).withColumnRenamed("component", "c")
-    return pairs.union(large.join(second, "key").where("component <> c").select(F.col("id").alias("a"), "b")).distinct()
+    """Distinct pairs ``a, b`` from different groups that share a bucket."""
+    members = _grouped(buckets, groups).select("key", "id", "component")
+    several = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    members = written(members.join(several.select("key"), "key", "left_semi"), "open")
+    other = members.select("key", F.col("id").alias("b"), F.col("component").alias("c"))
+    return members.join(other, "key").where("id < b and component <> c").select(F.col("id").alias("a"), "b").distinct()
+
+
+def _links_of_blocks(percent: int):
+    """Compares each set of one table with all of another; one link per set and group is enough."""
+
+    def compare(apart, members):
+        import pyarrow as pa
+
+        sizes = np.array([len(s) // 8 for s in members["shingles"].to_pylist()])
+        values = np.frombuffer(b"".join(members["shingles"].to_pylist()), np.uint64)
+        order = np.argsort(values, kind="stable")
+        values, owners = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        ids, groups = members["id"].to_numpy(), members["component"].to_numpy()
+        found = []
+        for doc_id, group, shingles in zip(*(apart[c].to_pylist() for c in ("id", "component", "shingles"))):
+            wanted = np.frombuffer(shingles, np.uint64)
+            first, last = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
+            runs = last - first
+            at = np.arange(runs.sum()) + np.repeat(first - np.cumsum(runs) + runs, runs)
+            both = np.bincount(owners[at], minlength=len(sizes))
+            near = np.flatnonzero((100 * both >= percent * (len(wanted) + sizes - both)) & (groups != group))
+            found += [(doc_id, int(ids[i])) for i in near[np.unique(groups[near], return_index=True)[1]]]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _links_across(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between groups that share a bucket, found by comparing full sets in blocks.
+
+    Buckets whose pivots belong to one group form a family, so their common members
+    are compared once. Members outside the pivots' group are compared with the
+    whole family.
+    """
+    grouped = _grouped(buckets, groups)
+    family = grouped.join(_pivots(grouped).select("key", F.col("component").alias("family")), "key").select("family", "id", "component").distinct()
+    mixed = family.where("component <> family").select("family").distinct()
+    members = written(family.join(mixed, "family", "left_semi").join(sets, "id"), "families")
+    size, apart = F.octet_length("shingles") / 8, F.col("component") != F.col("family")
+    blocks = members.groupBy("family").agg(
+        F.ceil(F.sum(size) / BLOCK).alias("blocks"), F.ceil(F.sum(F.when(apart, size)) / APART_BLOCK).alias("apart_blocks"))
+    dealt = members.join(blocks, "family")
+
+    def cells(rows: DataFrame, own: str, other: str, own_count: str, other_count: str) -> DataFrame:
+        return rows.select("family", F.pmod(F.xxhash64("id"), own_count).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)).alias(other), "id", "component", "shingles")
+
+    left = cells(dealt.where(apart), "i", "j", "apart_blocks", "blocks")
+    right = cells(dealt, "j", "i", "blocks", "apart_blocks").toDF("family", "j", "i", "id", "component", "shingles")
+    return left.groupBy("family", "i", "j").cogroup(right.groupBy("family", "i", "j")).applyInArrow(_links_of_blocks(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -199,20 +255,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     all_prints = written(_fingerprints(texts, words_each), "prints")
     same = all_prints.where("n > 0").groupBy("same").agg(F.min("id").alias("id"))
-    prints = written(all_prints.join(same.select("id"), "id", "left_semi").select("id", "n", "registers"), "representatives")
+    # Different sets as small as this can't be alike enough.
+    linkable = all_prints.where(f"n * {100 - percent} >= {percent}")
+    prints = written(linkable.join(same.select("id"), "id", "left_semi").select("id", "n", "registers"), "representatives")
     buckets = written(_buckets(prints), "buckets")
+    large = buckets.where(F.col("size") > SMALL)
     first = written(_plausible(_pivot_pairs(buckets), prints, percent), "candidates")
     sure = connected_components(first.where(F.col("estimate") >= (1 + percent / 100) / 2))
-    second = _plausible(_open_pairs(buckets, sure), prints, percent)
+    second = _plausible(_open_pairs(buckets.where(F.col("size") <= SMALL), sure), prints, percent)
     candidates = written(first.unionByName(second).select("a", "b").distinct(), "candidates")
 
     def make():
         return lambda doc_id, text: (doc_id, shingle_set(text, words_each).tobytes())
 
-    involved = written(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct(), "involved")
+    involved = written(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct(), "involved")
     sets = written(map_texts(likely_among(texts, involved).join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
-    links = written(_confirmed(candidates, sets, percent), "links")
-    groups = connected_components(links)
+    near = connected_components(_confirmed(candidates, sets, percent))
+    across = _links_across(large, near, sets, percent)
+    groups = connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
 
     members = same.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     found = all_prints.select("id", "n", "same").join(members, "same", "left")

@@ -66,6 +66,31 @@ def test_estimate_is_near_the_true_similarity():
     assert abs(near_dedup.estimates(x, y, size, size)[0] - 0.8) < 0.12
 
 
+def test_alike_sets_of_any_size_share_a_band():
+    rng, probes, width = np.random.default_rng(2), near_dedup._probes(), near_dedup.ROWS
+    for size in (4, 9, 40, 140, 600, 1000, 3000):
+        for _ in range(60):
+            values = rng.integers(0, 2**63, size + size // 4).astype(np.uint64)
+            x, y = (np.frombuffer(near_dedup.signature(v, probes), "<u2").reshape(-1, width) for v in (values[:size], values))
+            assert (x == y).all(axis=1).any(), size
+
+
+def test_large_families_are_linked_as_by_brute_force(make_docs, monkeypatch):
+    # Copies of one text, each with its own edits: many are alike only to some of the others.
+    monkeypatch.setattr(near_dedup, "SMALL", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK", 2000)
+    monkeypatch.setattr(near_dedup, "APART_BLOCK", 1000)
+    rng = random.Random(5)
+    text, texts = [f"w{rng.randrange(500)}" for _ in range(120)], {}
+    for i in range(90):
+        edited = list(text)
+        for _ in range(rng.choice([1, 2, 3, 4, 5])):
+            edited[rng.randrange(12) * 10] = f"new{rng.randrange(3)}"
+        texts[i] = " ".join(edited[: rng.choice([100, 120])])
+    rows = near_dedup.near_duplicates(make_docs(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _brute_force(texts, 5)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (70, 70), (None, 1)], "a long, b long")
     found = {r.id: r.component for r in connected_components(edges).collect()}
