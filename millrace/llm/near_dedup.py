@@ -271,8 +271,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     involved = written(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct(), "involved")
     sets = written(map_texts(likely_among(texts, involved).join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
     near = connected_components(_confirmed(candidates, sets, percent))
-    across = _links_across(large, near, sets, percent)
-    groups = connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
+    across = written(_links_across(large, near, sets, percent), "across")
+    groups = near if across.isEmpty() else connected_components(
+        near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
 
     members = same.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     found = all_prints.select("id", "n", "same").join(members, "same", "left")
