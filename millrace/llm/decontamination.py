@@ -37,7 +37,8 @@ _LEAKS = ArrayType(StructType([StructField("item_id", LongType()), StructField("
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return _WORDS.findall((text or "").encode("utf-8", "surrogatepass").lower())
+    """Runs of letters and digits after case folding, as UTF-8."""
+    return _WORDS.findall((text or "").casefold().encode("utf-8", "surrogatepass"))
 
 
 def seeds_of(ids: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ def leaks_in(benchmark: DataFrame, text: Column | str, least: float = LEAST_COVE
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """``doc_id, item_id, coverage, tiles`` for each benchmark item that leaked into a document.
 
-    Texts and items are compared as lower-cased words of letters and digits. Items
+    Texts and items are compared as case-folded words of letters and digits. Items
     with fewer than :data:`SEED` words can't be told from chance and never match;
     nor do null or empty texts. Repeated items count once.
     """

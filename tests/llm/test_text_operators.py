@@ -110,3 +110,10 @@ def test_leaks_in_reordered_passages_and_odd_rows(spark, make_docs):
     kept = decontamination.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6}
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_upper_case_passages_with_accents_leak(spark, make_docs):
+    item = "Die größten Flüsse überqueren große Täler, où l'été déjà près des forêts brûlées s'achève; ο δρόμος τελειώνει"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(make_docs({5: item.upper(), 6: item}), benchmark).collect()
+    assert {(r.doc_id, r.coverage) for r in found} == {(5, 1.0), (6, 1.0)}
