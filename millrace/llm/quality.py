@@ -14,11 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common import bounded_sample
+from millrace.llm.common import written
 
 BUCKETS = 8192
-#: Trusted documents that the target multinomial and the threshold are taken from at most.
-TRUSTED_ROWS = 20_000
 #: Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.001
 
@@ -71,16 +69,14 @@ def buckets_of(words: Column) -> Column:
     return F.concat(F.transform(words, lambda w: bucket(w)), pairs)
 
 
-def _counted(texts: DataFrame, name: str) -> DataFrame:
-    """Occurrences of each bucket over all rows of ``text``."""
-    grams = texts.select(F.explode(_let(words_of(F.col("text")), buckets_of)).alias("bucket"))
-    return grams.groupBy("bucket").agg(F.count("*").alias(name))
+def log_ratios(docs: DataFrame) -> DataFrame:
+    """One row with ``ratios``: for each bucket, log P(trusted) - log P(raw), with one occurrence added to all.
 
-
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each bucket, log P(trusted) - log P(raw), with one occurrence added to all."""
-    both = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(
-        _counted(docs, "raw"), "bucket", "left").join(_counted(trusted, "target"), "bucket", "left").na.fill(0)
+    ``docs`` has ``text`` and ``trusted``, which is null or false for texts that only count as raw.
+    """
+    grams = docs.select("trusted", F.explode(_let(words_of(F.col("text")), buckets_of)).alias("bucket"))
+    counted = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
+    both = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counted, "bucket", "left").na.fill(0)
     ordered = both.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"),
                        F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
     ratio = F.transform("b", lambda x: F.log((x["target"] + 1) / (F.col("targets") + BUCKETS)) - F.log((x["raw"] + 1) / (F.col("raws") + BUCKETS)))
@@ -93,6 +89,16 @@ def likelihood_ratio(words: Column, ratios: Column) -> Column:
     return F.when(F.size(words) > 0, total).otherwise(F.lit(0.0))
 
 
+def low_percentile(scores: DataFrame, share: float) -> DataFrame:
+    """One row with the exact percentile of ``score`` at a small ``share``; null without rows.
+
+    It lies between two neighbours in the order of all scores, so only the scores up to there are gathered.
+    """
+    place = share * max(scores.count() - 1, 0)
+    lowest = int(place) + 2
+    return scores.select("score").orderBy("score").limit(lowest).agg(F.percentile("score", place / (lowest - 1)))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Figures and verdict for each document (``doc_id, text``); ``labels`` has ``doc_id, quality``.
 
@@ -101,12 +107,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     more than half of them repeated; ``kept``; ``score``, the ratio. Null and empty
     texts have no words and fail. Without trusted documents only the rules decide.
     """
-    good = F.broadcast(bounded_sample(labels.where("quality = 1"), "doc_id", TRUSTED_ROWS))
-    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi").select("text")
-    ratios = log_ratios(docs.select("text"), trusted).persist()
-    scored = trusted.select(words_of(F.col("text")).alias("words"), ratios.scalar().alias("ratios")).where("size(words) >= 50").select(
-        likelihood_ratio(F.col("words"), F.col("ratios")).alias("score"))
-    least = scored.agg(F.percentile("score", TRUSTED_LOSS))
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    ratios = log_ratios(docs.select("doc_id", "text").join(good, "doc_id", "left"))
 
     text = F.coalesce("text", F.lit(""))
     plain = F.translate(text, " \t\n\x0b\f\r", "")
@@ -117,6 +119,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         _let(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"),
                                                 likelihood_ratio(w, F.col("ratios")).alias("score"))).alias("by_word"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = figures.select("*", "by_word.*").withColumn("base_failed", failed)
+    judged = written(figures.select("*", "by_word.*").drop("by_word").withColumn("base_failed", failed), "quality")
+    least = low_percentile(judged.where("n_words >= 50").join(good, "doc_id", "left_semi"), TRUSTED_LOSS)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.coalesce(F.col("score") >= least.scalar(), F.lit(True))).alias("kept"), "score")

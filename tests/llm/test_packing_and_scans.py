@@ -115,3 +115,12 @@ def test_quality_figures_equal_direct_counts(spark, make_docs):
             r, want = rows[i], _figures(text)
             assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, i
             assert r.base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0]) and not (r.base_failed and r.kept)
+
+
+def test_every_trusted_document_counts_towards_the_threshold(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id as doc_id", "array_join(transform(sequence(1, 60), i -> concat('w', pmod(xxhash64(id, i), 40 + id % 900))), ' ') as text")
+    rows = quality.judge_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality")).toPandas()
+    least = np.quantile(rows.score[(rows.doc_id % 10 > 0) & (rows.n_words >= 50)], quality.TRUSTED_LOSS)
+    clear = ~rows.base_failed & (abs(rows.score - least) > 1e-12)
+    assert (rows.kept == (rows.score >= least))[clear].all()
