@@ -1,11 +1,11 @@
 """Personal data in texts: fixed formats, extended by contexts in which such data keeps appearing.
 
 Matches of the fixed formats are the seed instances. Every identifier-like token
-is an instance; the word before it together with its shape is a lexical pattern.
-Patterns and instances form a graph over the whole corpus, which Spark scores in
-turns: a pattern is as good as the instances it introduces, an instance as good
-as the patterns that introduce it. Tokens of other formats behind a pattern of
-high confidence are reported too.
+is an instance; the word before it, and the last two words, are its contexts.
+Contexts and instances form a graph over the whole corpus, which Spark scores in
+turns: a context is as good as the instances it introduces, an instance as good
+as the contexts that introduce it. Tokens behind a context of high confidence are
+reported too, whatever their format.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from millrace.llm.common import map_texts, written
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: What a pattern needs: different seed instances, and the mean score of all its instances.
+#: What a context needs: different seed instances, and the mean score of all its instances.
 LEAST_SEEDS, LEAST_CONFIDENCE = 5, 0.9
-#: Share of its word's uses in which a pattern must introduce an identifier; words such as "the" stay out.
+#: Share of its uses in which a context must introduce an identifier; words such as "the" stay out.
 LEAST_SHARE = 0.5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,6 +33,11 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _INSTANCE = re.compile(r"(?<!\S)(\S{1,40}) [\"'(<]?([^\s\"'()<>]*[0-9][^\s\"'()<>]*[^\s\"'()<>.,;:!?])")
+#: A number written in groups, such as 030 123 4567.
+_GROUPS = re.compile(r"\+?[0-9]+\)?(?:[ /-]\(?[0-9]{2,}\)?)+(?!\w)")
+#: Digits that an identifier has at least.
+_LEAST_DIGITS = 6
+_WORD = re.compile(r"\w+")
 _SPANS = "array<struct<start: int, end: int, kind: int>>"
 
 
@@ -74,49 +79,64 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _digits(value: str) -> int:
+    return sum(map(str.isdigit, value))
+
+
 def instances(text: str, seeds: list[tuple[int, int, int]]) -> list[tuple]:
-    """``start, end, value, pattern, kind, uses`` of identifier-like tokens.
+    """``start, end, value, kind, contexts`` of identifier-like tokens.
 
-    The kind is that of the seed they overlap, or None; uses counts the word before them in the whole text.
+    The kind is that of the seed they overlap, or None. Each context comes with its
+    uses in the whole text, which only its first instance there carries.
     """
-    found, k, words = [], 0, None
+    found, k, uses = [], 0, None
     for m in _INSTANCE.finditer(text):
         start, end = m.span(2)
-        value = m[2].lower()
-        if sum(map(str.isdigit, value)) < 6 or not any(map(str.isalpha, m[1])):
+        if _digits(m[2]) < _LEAST_DIGITS and (groups := _GROUPS.match(text, start)):
+            end = groups.end()
+        value = text[start:end].lower()
+        before = _WORD.findall(m[1].lower())
+        if _digits(value) < _LEAST_DIGITS or not before or not any(map(str.isalpha, before[-1])):
             continue
-        words = words or Counter(text.lower().split())
+        if uses is None:
+            words = _WORD.findall(text.lower())
+            uses = Counter(words)
+            uses.update(map(" ".join, zip(words, words[1:])))
         while k < len(seeds) and seeds[k][1] <= start:
             k += 1
         kind = seeds[k][2] if k < len(seeds) and seeds[k][0] < end else None
-        shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", lambda d: str(len(d[0])), value))
-        found.append((start, end, value, f"{m[1].lower()} {shape[:40]}", kind, words[m[1].lower()] or 1))
+        before = (_WORD.findall(text[max(0, m.start() - 40) : m.start()].lower()) + before)[-2:]
+        contexts = []
+        for context in {before[-1], " ".join(before)}:
+            contexts.append({"context": context, "uses": uses[context]})
+            uses[context] = 0
+        found.append((start, end, value, kind, contexts))
     return found
 
 
-def _trusted_patterns(graph: DataFrame) -> DataFrame:
-    """``pattern, kind`` of the patterns whose instances score high, from rows of ``value, pattern, kind, uses``.
+def _trusted_contexts(graph: DataFrame) -> DataFrame:
+    """``context, found`` of the contexts whose instances score high, from rows of ``value, kind, context, uses``.
 
-    Each turn is two aggregations over distinct pattern-instance pairs, combined
-    before the shuffle, so a pattern with many instances is no hot spot.
+    Each turn is two aggregations over distinct context-instance pairs, combined
+    before the shuffle, so a context with many instances is no hot spot.
     """
-    edges = written(graph.groupBy("pattern", "value").agg(
-        F.min("kind").alias("kind"), F.count("*").alias("n"), F.sum("uses").alias("uses")), "pattern-graph")
-    seeds = edges.where("kind is not null").groupBy("pattern").agg(F.count("*").alias("seeds"), F.mode("kind", True).alias("kind"))
-    telling = edges.groupBy("pattern").agg((F.sum("n") / F.sum("uses")).alias("share")).where(F.col("share") >= LEAST_SHARE)
-    seeds = seeds.join(telling, "pattern")
-    edges = edges.select("pattern", "value", F.col("kind").isNotNull().cast("double").alias("score"))
+    edges = written(graph.groupBy("context", "value").agg(
+        F.min("kind").alias("kind"), F.count("*").alias("n"), F.sum("uses").alias("uses")), "context-graph")
+    telling = edges.groupBy("context").agg(
+        (F.sum("n") / F.greatest(F.sum("uses"), F.lit(1))).alias("share"), F.count("kind").alias("seeds"),
+        F.mode("kind", True).alias("found")).where(F.col("share") >= LEAST_SHARE)
+    edges = edges.join(telling, "context", "left_semi").select("context", "value", F.col("kind").isNotNull().cast("double").alias("score"))
     for _ in range(ROUNDS):
-        patterns = edges.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
-        known = edges.join(patterns, "pattern")
+        contexts = edges.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
+        known = edges.join(contexts, "context")
         values = known.groupBy("value").agg(F.greatest(F.max("score"), F.avg("confidence")).alias("score"))
-        edges = written(edges.drop("score").join(values, "value"), "pattern-scores")
-    good = edges.groupBy("pattern").agg(F.avg("score").alias("confidence")).where(F.col("confidence") >= LEAST_CONFIDENCE)
-    return good.join(seeds.where(F.col("seeds") >= LEAST_SEEDS), "pattern").select("pattern", F.col("kind").alias("found"))
+        edges = written(edges.drop("score").join(values, "value"), "context-scores")
+    good = edges.groupBy("context").agg(F.avg("score").alias("confidence")).where(F.col("confidence") >= LEAST_CONFIDENCE)
+    return good.join(telling.where(F.col("seeds") >= LEAST_SEEDS), "context").select("context", "found")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, base, spans`` of every text: spans of fixed formats, and those with what patterns add.
+    """``doc_id, base, spans`` of every text: spans of fixed formats, and those with what contexts add.
 
     Both are arrays of ``start, end, kind`` in order; positions are code points,
     the end exclusive, and kinds number :data:`KINDS`. Null and empty texts have
@@ -127,17 +147,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         def row(doc_id, text):
             seeds = fixed_formats(text or "")
             return (doc_id, [dict(zip(("start", "end", "kind"), s)) for s in seeds],
-                    [dict(zip(("start", "end", "value", "pattern", "kind", "uses"), i)) for i in instances(text or "", seeds)])
+                    [dict(zip(("start", "end", "value", "kind", "contexts"), i)) for i in instances(text or "", seeds)])
 
         return row
 
-    tokens = "array<struct<start: int, end: int, value: string, pattern: string, kind: int, uses: int>>"
+    tokens = "array<struct<start: int, end: int, value: string, kind: int, contexts: array<struct<context: string, uses: int>>>>"
     read = written(map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
                              f"doc_id long, base {_SPANS}, tokens {tokens}", make), "spans")
-    graph = read.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*")
-    patterns = _trusted_patterns(graph.select("value", "pattern", "kind", "uses"))
-    more = graph.where("kind is null").join(patterns, "pattern").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end", F.col("found").alias("kind"))).alias("more"))
+    tokens = read.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*")
+    graph = tokens.select("*", F.explode("contexts").alias("c")).select("doc_id", "start", "end", "value", "kind", "c.*")
+    contexts = _trusted_contexts(graph.select("value", "kind", "context", "uses"))
+    added = graph.where("kind is null").join(contexts, "context").groupBy("doc_id", "start", "end").agg(F.min("found").alias("kind"))
+    more = added.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kind")).alias("more"))
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(_SPANS))),
                          lambda a, b: F.when((a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["kind"] < b["kind"])), -1).when(
                              (a["start"] == b["start"]) & (a["kind"] == b["kind"]), 0).otherwise(1))

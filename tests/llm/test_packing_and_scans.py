@@ -67,6 +67,15 @@ def test_patterns_discover_identifiers_of_other_formats(make_docs):
     assert pii.personal_data_report(make_docs({})).count() == 0
 
 
+def test_trusted_contexts_admit_other_formats(make_docs):
+    texts = {i: f"my phone +1555010{i:04d} rings" for i in range(40)}
+    texts |= {50: "Phone: 030-1234567", 51: "phone 030 123 4567 or so", 52: "phone AB1234567", 53: "order 030-1234567",
+              54: "list " + " ".join(f"phone +1555020{i:04d}" for i in range(60))}
+    rows = {r.doc_id: r.spans for r in pii.personal_data_report(make_docs(texts)).collect()}
+    assert [rows[i] for i in (50, 51, 52, 53)] == ["phone:7:18", "phone:6:18", "phone:6:15", ""]
+    assert rows[0] == "phone:9:21" and rows[54].count("phone") == 60
+
+
 def test_forest_keeps_credentials_and_drops_numbers(make_docs):
     rng = random.Random(6)
     key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
