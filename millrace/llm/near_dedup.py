@@ -9,7 +9,8 @@ compared with a pivot, the member that shares most buckets with others (in a
 group of copies that is the text the others were made from), never with all
 other members, so what a hot bucket sends on is linear in its size.
 Candidates pass a Jaccard estimate from their registers, corrected for
-accidental register collisions, and are then confirmed on the full sets.
+accidental register collisions, and are then confirmed on the full sets. Only
+confirmed links make groups.
 Members that stay apart from their pivot's group are few, and all the same are
 compared with every member of another group in their buckets: as candidate
 pairs in buckets of at most ``SMALL`` members, and block by block on the full
@@ -118,7 +119,7 @@ def _fingerprints(docs: DataFrame, words_each: int) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose sizes allow the similarity and whose estimate comes near enough, with the estimate."""
+    """Pairs ``a, b`` whose sizes allow the similarity and whose estimate comes near enough."""
     least = percent / 100
 
     def check(batches):
@@ -132,12 +133,12 @@ def _plausible(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
             found = estimates(a, b, n_a, n_b)
             filled = REGISTERS * -np.expm1(-np.minimum(n_a, n_b) / REGISTERS)
             keep = found >= least - MARGIN * np.sqrt(least * (1 - least) / filled)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "estimate"]).filter(pa.array(keep))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     left = prints.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("registers").alias("ra"))
     right = prints.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("registers").alias("rb"))
     joined = pairs.join(left, "a").join(right, "b").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
-    return joined.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(check, "a long, b long, estimate double")
+    return joined.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(check, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,8 +174,8 @@ def _pivots(buckets: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` of each member and its bucket's pivot."""
-    return buckets.join(_pivots(buckets), "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    """Distinct pairs ``a, b`` of each member and its bucket's pivot, the smaller id first."""
+    return buckets.join(_pivots(buckets), "key").where("id <> b").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
 def _grouped(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -260,20 +261,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prints = written(linkable.join(same.select("id"), "id", "left_semi").select("id", "n", "registers"), "representatives")
     buckets = written(_buckets(prints), "buckets")
     large = buckets.where(F.col("size") > SMALL)
-    first = written(_plausible(_pivot_pairs(buckets), prints, percent), "candidates")
-    sure = connected_components(first.where(F.col("estimate") >= (1 + percent / 100) / 2))
-    second = _plausible(_open_pairs(buckets.where(F.col("size") <= SMALL), sure), prints, percent)
-    candidates = written(first.unionByName(second).select("a", "b").distinct(), "candidates")
 
     def make():
         return lambda doc_id, text: (doc_id, shingle_set(text, words_each).tobytes())
 
-    involved = written(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct(), "involved")
-    sets = written(map_texts(likely_among(texts, involved).join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
-    near = connected_components(_confirmed(candidates, sets, percent))
-    across = written(_links_across(large, near, sets, percent), "across")
-    groups = near if across.isEmpty() else connected_components(
-        near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
+    def sets_of(ids: DataFrame) -> DataFrame:
+        involved = written(ids.distinct(), "involved")
+        return written(map_texts(likely_among(texts, involved).join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+
+    first = written(_plausible(_pivot_pairs(buckets), prints, percent), "candidates")
+    sets = sets_of(ends(first).union(large.select("id")))
+    near = connected_components(_confirmed(first, sets, percent))
+    left_apart = _open_pairs(buckets.where(F.col("size") <= SMALL), near).join(first, ["a", "b"], "left_anti")
+    second = written(_plausible(left_apart, prints, percent), "candidates")
+    more = _links_across(large, near, sets, percent)
+    if not second.isEmpty():
+        new = ends(second).join(sets.select("id"), "id", "left_anti")
+        more = more.union(_confirmed(second, sets.union(sets_of(new)), percent))
+    more = written(more, "links")
+    groups = near if more.isEmpty() else connected_components(
+        near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     members = same.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     found = all_prints.select("id", "n", "same").join(members, "same", "left")

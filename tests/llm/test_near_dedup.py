@@ -91,6 +91,15 @@ def test_large_families_are_linked_as_by_brute_force(make_docs, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _brute_force(texts, 5)
 
 
+def test_only_confirmed_links_spare_a_comparison(make_docs, monkeypatch):
+    # By their registers 1 and 2 are alike to the pivot 0, by their shingles only to each other. All share one bucket.
+    monkeypatch.setattr(near_dedup, "_buckets", lambda prints: prints.selectExpr("1L as key", "id", "3L as size"))
+    words = [f"f232w{i}" for i in range(54)]
+    texts = {0: " ".join(words[:48]), 1: " ".join(words[5:53]), 2: " ".join(words[5:])}
+    rows = near_dedup.near_duplicates(make_docs(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 1, 2: 1}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (70, 70), (None, 1)], "a long, b long")
     found = {r.id: r.component for r in connected_components(edges).collect()}
