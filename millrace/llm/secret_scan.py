@@ -1,12 +1,13 @@
 """Finds credentials in texts; a random forest removes the false positives.
 
-Candidates are long runs of key characters with a digit in them. Each is
+Candidates are published key formats, every value assigned to a credential's
+name, and other long runs of key characters with a digit in them. Each is
 described by its length, changes of character class, variety of characters, the
 share of it that is made of words the text uses elsewhere, its path and the words
 around it. The forest learns from labelled findings. Without any from
 reviewers, findings whose form or context settles the matter serve as labels:
 published key formats and quoted values assigned to a credential's name on one
-side; plain numbers, checksums and values without variety on the other.
+side; plain numbers, plain words, checksums and values without variety on the other.
 """
 
 from __future__ import annotations
@@ -33,41 +34,61 @@ TREES, DEPTH = 20, 6
 THRESHOLD = 0.5
 REDACTED = "<SECRET>"
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
-_KNOWN = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9a-zA-Z]{24,}")
-_SECRET_WORD = re.compile(r"token|secret|passw|api.?key|access.?key|private.?key|auth|credential|bearer", re.I)
+_RUN = re.compile(r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![\w+/=\"'`-]))?")
+_KNOWN = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9a-zA-Z]{24,})(?![A-Za-z0-9])")
+_SECRET_WORD = re.compile(r"token|secret|passw|api.?key|access.?key|private.?key|auth(?!or(?!i))|credential|bearer", re.I)
+#: A credential's name and its value: all between quotes, or else up to white space or a quote.
+_NAMED = re.compile(rf"(?:{_SECRET_WORD.pattern})[\w.-]*+[\"'`]?\]?[ \t]*(?:=>|:=|[=:])[ \t]*(?:(?:bearer|basic)[ \t]+)?"
+                    r"(?:([\"'`])((?:\\.|(?!\1)[^\\\n])++)\1|([^\s\"'`]*[^\s\"'`,;.)\]}]))", re.I)
 _HARMLESS_WORD = re.compile(r"sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|example|sample|dummy", re.I)
 _TEST_PATH = re.compile(r"test|example|sample|mock|fixture|docs?/", re.I)
-_ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
+_ASSIGNED = re.compile(r"(?:=>|[=:])\s*(?:(?i:bearer|basic)\s+)?[\"'`]?$")
 _RUNS = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]+")
 
 FEATURES = ("length", "changes", "variety", "entropy", "digits", "upper", "dictionary",
             "test_path", "secret_word", "harmless_word", "assigned", "quoted")
 
 
+def spans_of(text: str) -> list[tuple[int, int]]:
+    """``start, end`` of all candidates, in order and apart from each other."""
+    found = [m.span() for m in _KNOWN.finditer(text)]
+    known = 0
+    for m in _NAMED.finditer(text):
+        start, end = m.span(2 if m[2] else 3)
+        while known < len(found) and found[known][1] <= start:
+            known += 1
+        if text[start:end] != REDACTED and (known == len(found) or found[known][0] >= end):
+            found.insert(known, (start, end))
+    gaps = zip([0, *(end for _, end in found)], [*(start for start, _ in found), len(text)])
+    runs = [m.span() for a, b in gaps for m in _RUN.finditer(text, a, b) if any(map(m[0].__contains__, "0123456789"))]
+    return sorted(found + runs)
+
+
 def candidates(text: str | None, path: str | None = None) -> list[tuple[int, int, list[float], int | None]]:
     """``start, end, features, label`` of each candidate, in code points; the label is None when nothing settles it."""
-    found, words = [], None
-    for m in _CANDIDATE.finditer(text or ""):
-        value = m[0]
+    spans = spans_of(text or "")
+    if not spans:
+        return []
+    rest = " ".join(text[a:b] for a, b in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)]))
+    found, words = [], set(re.findall(r"[a-z]{3,}", rest.lower()))
+    for start, end in spans:
+        value = text[start:end]
         digits = sum(map(value.count, "0123456789"))
-        if not digits:
-            continue
-        if words is None:
-            words = set(re.findall(r"[a-z]{3,}", _CANDIDATE.sub(" ", text).lower()))
-        before, after = text[max(0, m.start() - 40) : m.start()], text[m.end() : m.end() + 20]
+        before, after = text[max(0, start - 40) : start], text[end : end + 20]
         runs, counts, n = _RUNS.findall(value), Counter(value), len(value)
         entropy = -sum(c / n * math.log2(c / n) for c in counts.values())
         features = [n, (len(runs) - 1) / n, len(counts) / n, entropy, digits / n, sum(map(str.isupper, value)) / n,
                     sum(len(r) for r in runs if r.lower() in words) / n, bool(_TEST_PATH.search(path or "")),
                     bool(_SECRET_WORD.search(before)), bool(_HARMLESS_WORD.search(before)), bool(_ASSIGNED.search(before)),
                     before[-1:] in ('"', "'", "`") and after[:1] == before[-1:]]
+        named = features[8] and features[10] and not features[9]
+        mixed = len(runs) > 1 and not re.search(r"\s", value)
         label = None
-        if _KNOWN.fullmatch(value) or features[8] and features[10] and features[11] and n >= 20 and entropy >= 3 and not features[9]:
+        if _KNOWN.fullmatch(value) or named and features[11] and (n >= 20 and entropy >= 3 or n >= 8 and mixed and entropy >= 2.5):
             label = 1
-        elif digits == n or features[9] and not features[8] or len(counts) <= 6:
+        elif digits == n or features[9] and not features[8] or len(counts) <= min(6, n // 2) or value.isalpha() and not features[11]:
             label = 0
-        found.append((m.start(), m.end(), [float(x) for x in features], label))
+        found.append((start, end, [float(x) for x in features], label))
     return found
 
 

@@ -90,6 +90,20 @@ def test_forest_keeps_credentials_and_drops_numbers(make_docs):
     assert secret_scan.scan_secrets(make_docs({})).count() == 0
 
 
+# The passwords and keys below are made up for the test.
+def test_short_passwords_and_keys_without_digits_are_candidates(make_docs):
+    key = "AKIA" + "QWERTYUIOPASDFGH"
+    cases = {f"API_KEY={key}": key, f"use {key}, please": key, 'password = "p@ss;w0rd!"': "p@ss;w0rd!", "db_password: hunter2!": "hunter2!",
+             '{"secret": "Zebra-Moon"}': "Zebra-Moon", "author: somebody": None, "plain words only": None}
+    for text, value in cases.items():
+        assert [text[a:b] for a, b, *_ in secret_scan.candidates(text)] == ([value] if value else []), text
+    rng = random.Random(7)
+    texts = {i: f'password = "{"".join(rng.sample("abcdefghkmn23456789!@#%", 10))}"' if i % 2 else f"token: {rng.choice(['the', 'word', 'string'])} is" for i in range(60)}
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(make_docs(texts | {70: f"API_KEY={key}"})).collect()}
+    assert clean[70] == f"API_KEY={secret_scan.REDACTED}"
+    assert all(clean[i] == (f'password = "{secret_scan.REDACTED}"' if i % 2 else texts[i]) for i in range(60))
+
+
 def test_toxicity_held_out_and_disguised_words(spark, make_docs):
     rng = random.Random(8)
     plain = ["the", "table", "walks", "under", "green", "river", "stone", "light"]
