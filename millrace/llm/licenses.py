@@ -4,7 +4,8 @@ The index holds short licence notices as word sequences and, for each of their
 words, where it stands. A text is looked up by the licence words it holds that
 are rarest in the corpus; each hit votes for a notice at a relative position,
 and positions on which enough rare words agree are verified word by word and
-must hold the notice's key phrase.
+must hold the notice's key phrase. Short licence names are looked up in the same
+way and need no notice around them.
 """
 
 from __future__ import annotations
@@ -44,6 +45,14 @@ NOTICES = (
     ("isc", "for any purpose", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
 )
 
+#: Label and short name of licences; the name alone, word for word, is enough. Of names that start together the longest counts.
+NAMES = (
+    *(("cc-by", f"cc by {version}") for version in ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-sa", "cc by sa"), ("cc-by-nc", "cc by nc"), ("cc-by-nc-sa", "cc by nc sa"), ("cc-by-nd", "cc by nd"),
+    ("cc-by-nc-nd", "cc by nc nd"), ("cc0", "cc0"), ("lgpl", "lesser general public license"),
+    ("agpl", "affero general public license"), ("mpl", "mozilla public license"), ("bsd", "bsd license"), ("isc", "isc license"),
+)
+
 #: Rare words of a text that are looked up for each notice, and the share of a notice's words that must stand in place.
 RARE_WORDS, LEAST_SHARE = 4, 0.75
 
@@ -56,7 +65,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def notice_words() -> set[bytes]:
-    return {w for _, key, notice in NOTICES for w in (key + " " + notice).encode().split()}
+    return {w for _, *texts in NOTICES + NAMES for text in texts for w in text.encode().split()}
 
 
 def document_frequencies(docs: DataFrame, text_column: str = "text") -> tuple[int, dict[bytes, int]]:
@@ -82,10 +91,12 @@ class NoticeIndex:
     def __init__(self, texts: int, frequencies: dict[bytes, int]) -> None:
         self.rarity = {w: math.log((1 + texts) / (1 + frequencies.get(w, 0))) for w in notice_words()}
         self.notices = [(label, key.encode().split(), notice.encode().split()) for label, key, notice in NOTICES]
+        self.notices += [(label, name.encode().split(), None) for label, name in NAMES]
         self.postings = defaultdict(list)
         self.rare = []
-        for t, (_, _, words) in enumerate(self.notices):
-            rare = sorted(set(words), key=lambda w: (-self.rarity[w], w))[:RARE_WORDS]
+        for t, (_, key, notice) in enumerate(self.notices):
+            words = notice or key
+            rare = sorted(set(words), key=lambda w: (-self.rarity[w], w))[: RARE_WORDS if notice else 1]
             self.rare.append(len(rare))
             for at, word in enumerate(words):
                 if word in rare:
@@ -109,14 +120,21 @@ class NoticeIndex:
                                 base.add(label)
                     for t, at in self.postings.get(word, ()):
                         votes[t, i - at].add(word)
+            names: dict[int, tuple[int, str]] = {}
             for (t, start), rare in votes.items():
                 label, key, notice = self.notices[t]
-                if 2 * len(rare) >= self.rare[t]:
+                if notice is None:
+                    if start >= 0 and words[start : start + len(key)] == key:
+                        names[start] = max(names.get(start, (0, "")), (len(key), label))
+                elif 2 * len(rare) >= self.rare[t]:
                     held = sum(a == b for a, b in zip(notice[max(0, -start) :], words[max(0, start) : start + len(notice)]))
                     window = words[max(0, start) : start + len(notice) + len(key)]
                     if held >= LEAST_SHARE * len(notice) and any(window[i : i + len(key)] == key for i in range(len(window))):
                         labels.add(label)
                         best = max(best, held / len(notice))
+            if names:
+                labels.update(label for _, label in names.values())
+                best = 1.0
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | labels)), 1.0 if base else best)
 
@@ -127,7 +145,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``n_words`` words; ``n_base`` places of a :data:`PHRASES` entry, ``first_word``
     and ``last_word`` the smallest and largest of them (null without any);
     ``base_labels`` their labels and ``labels`` those of notices too, distinct,
-    sorted and comma-joined; ``score`` 1 with a phrase, else the share of the
+    sorted and comma-joined; ``score`` 1 with a phrase or a licence's name, else the share of the
     best notice's words in place, 0 without one. Null and empty texts have no words.
     Other columns are ignored.
     """

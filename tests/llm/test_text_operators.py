@@ -42,6 +42,12 @@ def test_license_phrases_and_notices(make_docs):
     assert rows[8][1:6] == (0, None, None, "", "")
 
 
+def test_short_license_names_suffice(make_docs):
+    texts = {1: "License: CC BY-SA 4.0", 2: "CC BY 4.0", 3: "CC0 1.0 Universal", 4: "(CC BY-NC-SA)", 5: "Mozilla Public License 2.0", 6: "cc by mail"}
+    rows = {r.doc_id: r.labels for r in licenses.scan_licenses(make_docs(texts)).collect()}
+    assert rows == {1: "cc-by-sa", 2: "cc-by", 3: "cc0", 4: "cc-by-nc-sa", 5: "mpl", 6: ""}
+
+
 def _best_segmentation(word, scores, unknown):
     """Pieces of the best of all ways to cut the word, by trying each."""
     best = None
