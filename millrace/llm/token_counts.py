@@ -24,8 +24,6 @@ from millrace.llm.common import slices
 START = "▁"
 #: Distinct words whose counts a task remembers.
 CACHE = 400_000
-#: Longest run of characters scored at once; longer ones are segmented in runs of this length.
-LONGEST = 256
 
 _WORDS = re.compile(r"\S+")
 
@@ -98,9 +96,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, id_column: str
             for part in slices(batch, 1):
                 split = [_WORDS.findall(t or "") for t in part.column(1).to_pylist()]
                 new = {w for words in split for w in words}.difference(known)
-                runs = {w: [START + w[:LONGEST], *(w[i : i + LONGEST] for i in range(LONGEST, len(w), LONGEST))] for w in new}
-                counts = trie.counts({r for parts in runs.values() for r in parts})
-                known |= {w: sum(map(counts.__getitem__, parts)) for w, parts in runs.items()}
+                known |= {w[len(START) :]: n for w, n in trie.counts({START + w for w in new}).items()}
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(map(len, split), pa.int64()),
                      pa.array([sum(map(known.__getitem__, words)) for words in split], pa.int64())],

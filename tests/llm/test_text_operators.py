@@ -123,3 +123,10 @@ def test_upper_case_passages_with_accents_leak(spark, make_docs):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     found = decontamination.find_leaks(make_docs({5: item.upper(), 6: item}), benchmark).collect()
     assert {(r.doc_id, r.coverage) for r in found} == {(5, 1.0), (6, 1.0)}
+
+
+def test_long_words_are_segmented_whole(make_docs, tokenizer_dir):
+    trie = token_counts.PieceTrie(token_counts.rank_scores(token_counts.sentencepiece_pieces(f"{tokenizer_dir}/piece_bpe_32k.model")))
+    texts = {i: "therefore" * 100 + "x" * i for i in range(3)} | {5: "international" * 90}
+    rows = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(make_docs(texts)).collect()}
+    assert rows == {i: trie.counts({token_counts.START + t})[token_counts.START + t] for i, t in texts.items()}
