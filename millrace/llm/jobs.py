@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm import (
+    bpe_codec,
+    collocations,
     decontamination,
     language_id,
     licenses,
@@ -73,3 +75,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and the verdict for every document."""
     return quality.judge_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language."""
+    return collocations.mine_phrases(_documents(spark, data_dir))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests."""
+    return bpe_codec.encoding_digests(_documents(spark, data_dir))

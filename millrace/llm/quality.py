@@ -19,6 +19,8 @@ from millrace.llm.common import written
 BUCKETS = 8192
 #: Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.001
+#: 64-bit words in the map of trusted ids: 8 MB. With very many ids more texts pass it, but none is lost.
+ID_WORDS = 1 << 20
 
 _SPACE = r"[ \t-\r]+"
 
@@ -69,14 +71,27 @@ def buckets_of(words: Column) -> Column:
     return F.concat(F.transform(words, lambda w: bucket(w)), pairs)
 
 
-def log_ratios(docs: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each bucket, log P(trusted) - log P(raw), with one occurrence added to all.
+def only_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, by the same plan at every size.
 
-    ``docs`` has ``text`` and ``trusted``, which is null or false for texts that only count as raw.
+    The ids' hashes set bits in a map of fixed size, which drops most other rows
+    where they are read. Only the rest is shuffled and joined exactly.
     """
-    grams = docs.select("trusted", F.explode(_let(words_of(F.col("text")), buckets_of)).alias("bucket"))
-    counted = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
-    both = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counted, "bucket", "left").na.fill(0)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_WORDS * 64))
+    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    every = ids.sparkSession.range(ID_WORDS).select(F.col("id").cast("int").alias("word")).join(words, "word", "left").na.fill(0)
+    table = every.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return docs.where(F.getbit(F.get(table, word), bit) == 1).join(ids.hint("merge"), "doc_id", "left_semi")
+
+
+def log_ratios(raw: DataFrame, trusted: DataFrame) -> DataFrame:
+    """One row with ``ratios``: for each bucket, log P(trusted) - log P(raw), with one occurrence added to all. Both have ``text``."""
+    def counts(docs: DataFrame, name: str) -> DataFrame:
+        return docs.select(F.explode(_let(words_of(F.col("text")), buckets_of)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+
+    both = raw.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(
+        counts(raw, "raw"), "bucket", "left").join(counts(trusted, "target"), "bucket", "left").na.fill(0)
     ordered = both.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"),
                        F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
     ratio = F.transform("b", lambda x: F.log((x["target"] + 1) / (F.col("targets") + BUCKETS)) - F.log((x["raw"] + 1) / (F.col("raws") + BUCKETS)))
@@ -89,14 +104,33 @@ def likelihood_ratio(words: Column, ratios: Column) -> Column:
     return F.when(F.size(words) > 0, total).otherwise(F.lit(0.0))
 
 
-def low_percentile(scores: DataFrame, share: float) -> DataFrame:
-    """One row with the exact percentile of ``score`` at a small ``share``; null without rows.
+def nth_lowest(scores: DataFrame, n: int) -> float:
+    """The value with ``n`` scores before it in ascending order, found without sorting or gathering them.
 
-    It lies between two neighbours in the order of all scores, so only the scores up to there are gathered.
+    Scores are counted in a thousand ranges, then in a thousand parts of the range
+    that holds the one sought, until a single value is left.
     """
-    place = share * max(scores.count() - 1, 0)
-    lowest = int(place) + 2
-    return scores.select("score").orderBy("score").limit(lowest).agg(F.percentile("score", place / (lowest - 1)))
+    low, high = scores.agg(F.min("score"), F.max("score")).first()
+    while low < high:
+        ranges = scores.where(F.col("score").between(low, high)).groupBy(
+            F.width_bucket("score", F.lit(low), F.lit(high), F.lit(1000)).alias("range")).agg(
+            F.count("*").alias("n"), F.min("score").alias("low"), F.max("score").alias("high")).orderBy("range").collect()
+        for r in ranges:
+            low, high = r["low"], r["high"]
+            if n < r["n"]:
+                break
+            n -= r["n"]
+    return low
+
+
+def low_percentile(scores: DataFrame, share: float) -> float | None:
+    """The exact percentile of ``score`` at ``share``; null without rows."""
+    last = scores.count() - 1
+    if last < 0:
+        return None
+    place = share * last
+    low, high = nth_lowest(scores, int(place)), nth_lowest(scores, min(int(place) + 1, last))
+    return low + (place - int(place)) * (high - low)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -107,8 +141,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     more than half of them repeated; ``kept``; ``score``, the ratio. Null and empty
     texts have no words and fail. Without trusted documents only the rules decide.
     """
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    ratios = log_ratios(docs.select("doc_id", "text").join(good, "doc_id", "left"))
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    ratios = log_ratios(docs.select("text"), only_among(docs.select("doc_id", "text"), good))
 
     text = F.coalesce("text", F.lit(""))
     plain = F.translate(text, " \t\n\x0b\f\r", "")
@@ -120,6 +154,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                                                 likelihood_ratio(w, F.col("ratios")).alias("score"))).alias("by_word"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = written(figures.select("*", "by_word.*").drop("by_word").withColumn("base_failed", failed), "quality")
-    least = low_percentile(judged.where("n_words >= 50").join(good, "doc_id", "left_semi"), TRUSTED_LOSS)
+    least = low_percentile(written(judged.where("n_words >= 50").join(good, "doc_id", "left_semi").select("score"), "trusted"), TRUSTED_LOSS)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         (~F.col("base_failed") & F.coalesce(F.col("score") >= least.scalar(), F.lit(True))).alias("kept"), "score")
+                         (~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(least), F.lit(True))).alias("kept"), "score")

@@ -5,6 +5,7 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pytest
 
 from millrace.llm import pii, quality, secret_scan, token_packing, toxicity
 
@@ -147,3 +148,29 @@ def test_every_trusted_document_counts_towards_the_threshold(spark):
     least = np.quantile(rows.score[(rows.doc_id % 10 > 0) & (rows.n_words >= 50)], quality.TRUSTED_LOSS)
     clear = ~rows.base_failed & (abs(rows.score - least) > 1e-12)
     assert (rows.kept == (rows.score >= least))[clear].all()
+
+
+def test_ratios_equal_direct_counts(spark):
+    from xxhash import xxh64_intdigest
+
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice(["a", "b", "c", "dé", "e"]) for _ in range(rng.randrange(12))) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    good = docs.where("doc_id % 3 = 0").select("doc_id")
+
+    def buckets(text):
+        words = [w.encode() for w in text.split()]
+        hashes = [xxh64_intdigest(w, 42) for w in words] + [xxh64_intdigest(b, xxh64_intdigest(a, 42)) for a, b in zip(words, words[1:])]
+        return [h % quality.BUCKETS for h in hashes]
+
+    raw, trusted = (np.bincount([b for t in x for b in buckets(t)], minlength=quality.BUCKETS) + 1 for x in (texts, texts[::3]))
+    found = quality.log_ratios(docs, quality.only_among(docs, good)).first().ratios
+    assert np.allclose(found, np.log(trusted / trusted.sum()) - np.log(raw / raw.sum()))
+
+
+def test_low_percentile_of_ties_and_no_scores(spark):
+    scores = [0.5] * 40 + [0.25, -1.0, 7.0, 0.25]
+    for share in (0, 0.03, 0.1, 1):
+        found = quality.low_percentile(spark.createDataFrame([(x,) for x in scores], "score double"), share)
+        assert found == pytest.approx(np.quantile(scores, share))
+    assert quality.low_percentile(spark.createDataFrame([], "score double"), 0.1) is None
