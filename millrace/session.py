@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+BATCH_BYTES = "8m"
 
 
 def build_session(app_name: str = "millrace", master: str | None = None, **conf: str) -> SparkSession:
@@ -82,11 +83,14 @@ def ship_package(spark: SparkSession) -> None:
 
     Zips the package once per session and adds it with ``addPyFile``; a
     deployment that installs the package on every node does not need this.
+    Workers also get their rows in batches of at most :data:`BATCH_BYTES`, as each
+    task holds a batch or two on both sides.
     """
     import zipfile
 
     import millrace
 
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     marker = "spark.millrace.shipped"
     if spark.conf.get(marker, "false") == "true":
         return
