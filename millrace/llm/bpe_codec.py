@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -125,13 +125,19 @@ class Codec:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+@lru_cache(1)
+def _codec(path: str) -> Codec:
+    """The codec of a Python worker, which keeps it from task to task."""
+    return Codec(path)
+
+
 def _map_encoded(docs: DataFrame, path: str | None, schema: str, make: Callable[[Codec], Callable[..., tuple]]) -> DataFrame:
     """One row per document from what ``make`` returns, a function of the id, the token ids and the text that they give."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     fields = [x.split()[0] for x in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(path)
+        codec = _codec(path)
         row = make(codec)
         for batch in batches:
             for part in slices(batch, 1, TEXT_BYTES):

@@ -13,7 +13,7 @@ other, and the states that are reached are counted. Sums over all tasks are exac
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +27,8 @@ from millrace.llm.common import slices, written
 TRIE_PHRASES = 1 << 19
 #: Bits of the map of hashes that a level lets pass. If very many set bits, more candidates pass, but none is lost.
 MARK_BITS = 1 << 26
-#: Different words that a task counts before it sends them on.
-WORDS_AT_ONCE = 500_000
+#: Different words, and hashes of phrases, that a task holds before it sends them on.
+WORDS_AT_ONCE, HASHES_AT_ONCE = 500_000, 4_000_000
 
 _TOKEN = re.compile(rb"[.,;:!?\n-\r]|[^ \t.,;:!?\n-\r]+")
 _BREAKS = [bytes([c]) for c in b".,;:!?\n\x0b\x0c\r"]
@@ -52,39 +52,43 @@ def _tokens(text: str | None) -> list[bytes]:
     return _TOKEN.findall((text or "").encode("utf-8", "surrogatepass").lower())
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, Counter] = defaultdict(Counter)
+def _spell(shared):
+    """Language and text of the marked words, once for each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, seen = shared.value, defaultdict(set)
+        for batch in batches:
+            for part in slices(batch, 1):
+                for lang, text in zip(*(c.to_pylist() for c in part.columns)):
+                    seen[lang].update(_tokens(text))
+                if sum(map(len, seen.values())) > WORDS_AT_ONCE:
+                    yield from _marked_words(seen, marks)
+                    seen.clear()
+        yield from _marked_words(seen, marks)
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, words in counts.items():
-            for b in _BREAKS:
-                words.pop(b, None)
-            found = list(words)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string()),
-                 pa.array(_codes(found, lang).view(np.int64)), pa.array(words.values(), pa.int64())], ["lang", "word", "code", "n"])
-        counts.clear()
+    return run
 
-    for batch in batches:
-        for part in slices(batch, 1):
-            for lang, text in zip(*(c.to_pylist() for c in part.columns)):
-                counts[lang].update(_tokens(text))
-            if sum(map(len, counts.values())) > WORDS_AT_ONCE:
-                yield from flush()
-    yield from flush()
+
+def _marked_words(seen: dict[str, set], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for lang, words in seen.items():
+        found = pa.array(words, pa.binary())
+        codes = _codes(list(words), lang)
+        keep = pa.array(_is_marked(codes, marks))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(codes), pa.string()), found.cast(pa.string()), pa.array(codes.view(np.int64))], ["lang", "word", "code"]).filter(keep)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     breaks = set(_BREAKS)
     for batch in batches:
         for part in slices(batch, 1):
-            made = []
+            made, words = [], []
             for lang, text in zip(*(c.to_pylist() for c in part.columns)):
                 tokens = _tokens(text)
                 codes = _codes(tokens, lang)
                 codes[[i for i, t in enumerate(tokens) if t in breaks]] = 0
                 made.append(codes.tobytes() + bytes(8))
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["codes"])
+                words.append(np.count_nonzero(codes))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words, pa.int64()), pa.array(made, pa.binary())], ["lang", "n", "codes"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -94,6 +98,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(b"".join(part.column(0).to_pylist()), np.uint64)
 
 
+def _is_marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64(MARK_BITS - 1)
+    return (marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class _Levels:
     """Where the phrases of each length may be frequent, by the marks of the lengths so far."""
 
@@ -102,17 +111,17 @@ class _Levels:
 
     def __call__(self, codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For the lengths from 1 on, each place's hash, and which places may hold a frequent phrase of that length."""
-        grams, open_ = codes, codes != 0
+        grams, hashes, open_ = codes, codes, codes != 0
         for length in range(1, longest + 1):
             if length > 1:
                 grams = _mixed(grams[:-1] * _ODD + codes[length - 1 :])
+                hashes = grams >> np.uint64(24)  # 40 bits do to choose candidates and take less room
                 open_ = open_[:-1] & open_[1:]
             if length <= len(self.marks):
                 at = np.flatnonzero(open_)
-                bit = grams[at] & np.uint64(MARK_BITS - 1)
                 open_ = np.zeros(len(grams), bool)
-                open_[at] = self.marks[length - 1][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
-            yield grams, open_
+                open_[at] = _is_marked(hashes[at], self.marks[length - 1])
+            yield hashes, open_
 
 
 def _marked(hashes: DataFrame):
@@ -126,14 +135,62 @@ def _marked(hashes: DataFrame):
     return hashes.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
 
-def _hashed_counts(marks: list):
-    """Counts of the hashes at the places that may hold a frequent phrase, one word longer than the marks reach."""
+def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the sum of each one's counts."""
+    every = np.concatenate(hashes)
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[first], np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else np.empty(0, np.int64)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers by byte: all first bytes, then all second ones, which the shuffle compresses well where they are alike."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unplaned(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def _hashed_counts(marks: list, parts: int):
+    """Counts of the hashes at the places that may hold a frequent phrase, one word longer than the marks reach.
+
+    A task sums its texts. It sends the hashes of each of ``parts`` shares in order, as the steps between them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = _Levels(marks)
+        held: tuple[list, list] = ([], [])
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            hashes, counts = _summed(*held)
+            share = (_mixed(hashes) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            cuts = np.searchsorted(share[order], np.arange(parts + 1))
+            rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p for p, _ in rows], pa.int64()), pa.array([_planes(np.diff(hashes[at], prepend=np.uint64(0))) for _, at in rows], pa.binary()),
+                 pa.array([_planes(counts[at]) for _, at in rows], pa.binary())], ["part", "steps", "counts"])
+
         for codes in _runs(batches):
-            *_, (grams, open_) = levels(codes, len(marks) + 1)
-            found, n = np.unique(grams[open_], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "n"])
+            *_, (hashes, open_) = levels(codes, len(marks) + 1)
+            found, n = np.unique(hashes[open_], return_counts=True)
+            held[0].append(found)
+            held[1].append(n)
+            if sum(map(len, held[0])) > HASHES_AT_ONCE:
+                yield from flush()
+                held = ([], [])
+        if held[0]:
+            yield from flush()
+
+    return run
+
+
+def _frequent_hashes(least: int):
+    def run(table: pa.Table) -> pa.Table:
+        hashes = [np.cumsum(_unplaned(x), dtype=np.uint64) for x in table["steps"].to_pylist()]
+        every, n = _summed(hashes, [_unplaned(x).view(np.int64) for x in table["counts"].to_pylist()])
+        return pa.table({"h": every[n >= least].view(np.int64), "n": n[n >= least]})
 
     return run
 
@@ -267,18 +324,21 @@ def _build_trie(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table(columns | {"trie": pa.array([None] * len(phrases) + [out.getvalue()], pa.binary())})
 
 
-def phrase_counts(codes: DataFrame, frequent_words: DataFrame, least: int, longest: int) -> DataFrame:
-    """``w`` (the codes of two words or more) and ``f`` for each phrase that ``codes`` holds ``least`` times or more.
+def phrase_counts(codes: DataFrame, words: int, least: int, longest: int) -> DataFrame:
+    """``w``, the codes of the words, and ``f`` for each word and phrase that ``codes`` holds ``least`` times or more.
 
-    ``frequent_words`` has the codes ``h`` of the words that are frequent themselves.
+    ``words`` is the number of all words; it decides how many shares the hashes are summed in.
     """
     from io import BytesIO
 
     spark = codes.sparkSession
-    marks = [_marked(frequent_words)]
+    parts = words // HASHES_AT_ONCE + 16
+    marks, single = [], None
     while len(marks) < longest:
-        seen = codes.mapInArrow(_hashed_counts(marks), "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-        marks.append(_marked(seen.where(F.col("n") >= least)))
+        seen = written(codes.mapInArrow(_hashed_counts(marks, parts), "part long, steps binary, counts binary").groupBy("part").applyInArrow(
+            _frequent_hashes(least), "h long, n long"), "hashes")
+        single = single or seen
+        marks.append(_marked(seen))
     names = [f"w{i}" for i in range(longest)]
     columns = ", ".join(f"{c} long" for c in names)
     candidates = written(codes.mapInArrow(_candidates(marks), columns).distinct(), "candidates")
@@ -286,6 +346,7 @@ def phrase_counts(codes: DataFrame, frequent_words: DataFrame, least: int, longe
     # A phrase and its beginnings have the same first two words.
     tries = written(candidates.withColumn("shard", F.pmod(F.xxhash64("w0", "w1"), F.lit(shards))).groupBy("shard").applyInArrow(
         _build_trie, f"shard long, state long, {columns}, trie binary"), "tries")
+    single = single.select(F.array("h").alias("w"), F.col("n").alias("f"))
     counted = None
     for shard in range(shards):
         row = tries.where((F.col("shard") == shard) & (F.col("state") == -1)).select("trie").first()
@@ -299,8 +360,9 @@ def phrase_counts(codes: DataFrame, frequent_words: DataFrame, least: int, longe
     for m in marks:
         m.destroy()
     if counted is None:
-        return spark.createDataFrame([], "w array<long>, f long")
-    return tries.where("state >= 0").join(counted, ["shard", "state"]).select(F.filter(F.array(*names), lambda c: c != 0).alias("w"), "f")
+        return single
+    return single.unionByName(tries.where("state >= 0").join(counted, ["shard", "state"]).select(
+        F.filter(F.array(*names), lambda c: c != 0).alias("w"), "f"))
 
 
 def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int = 2000, covered: int = 80) -> DataFrame:
@@ -317,14 +379,12 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     ignored, and without a candidate the result is empty.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = written(texts.mapInArrow(_count_words, "lang string, word string, code long, n long")
-                    .groupBy("lang", "word", "code").agg(F.sum("n").alias("n")), "words")
-    codes = written(texts.mapInArrow(_encode, "codes binary"), "codes")
-    frequent = words.where(F.col("n") >= least)
-    phrases = written(phrase_counts(codes, frequent.select(F.col("code").alias("h")), least, longest), "phrases")
-
-    parts = phrases.unionByName(frequent.select(F.array("code").alias("w"), F.col("n").alias("f")))
+    stored = written(texts.mapInArrow(_encode, "lang string, n long, codes binary"), "codes")
+    totals = stored.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = stored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    parts = written(phrase_counts(stored.select("codes"), words, least, longest), "phrases")
     size = F.size("w")
+    phrases = parts.where(size > 1)
     cuts = phrases.select("w", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
     sides = cuts.select("w", "a", "cut", F.slice("w", 1, F.col("cut")).alias("head"), F.slice("w", F.col("cut") + 1, size - F.col("cut")).alias("tail"))
     known = sides.join(parts.select(F.col("w").alias("head"), F.col("f").alias("l")), "head").join(
@@ -338,10 +398,13 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     free = weakest.join(around, "w", "left").where(
         F.expr(f"longer is null or 100 * cast(longer as decimal(19, 0)) < {covered} * cast(a as decimal(19, 0))")).drop("longer")
 
-    spelt = free.select("w", F.posexplode("w").alias("at", "code")).join(frequent.select("code", "lang", "word"), "code")
-    names = spelt.groupBy("w").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
+    free = written(free, "free")
+    places = free.select("w", F.posexplode("w").alias("at", "code"))
+    wanted = places.select("code").distinct()
+    marks = _marked(wanted.withColumnRenamed("code", "h"))
+    spelt = texts.mapInArrow(_spell(marks), "lang string, word string, code long").join(wanted, "code", "left_semi").distinct()
+    names = places.join(spelt, "code").groupBy("w").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     named = free.join(names.select("w", "lang", F.array_join("words.word", " ").alias("phrase")), "w")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     first = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return first.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,8 @@ from millrace.session import new_work_dir
 
 #: Text that a task holds as Python objects at once; a single longer text is still taken whole.
 BATCH_BYTES = 4 << 20
+#: 64-bit words in the map of :func:`only_among`: 2 MB. With very many ids more rows pass it, but none is lost.
+ID_WORDS = 1 << 18
 
 
 def slices(batch: pa.RecordBatch, column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -67,27 +68,18 @@ def bounded_sample(ids: DataFrame, column: str, most: int) -> DataFrame:
     return ids.select(column).distinct().orderBy(F.xxhash64(column), column).limit(most)
 
 
-def likely_among(rows: DataFrame, ids: DataFrame, bits: int = 1 << 25) -> DataFrame:
-    """The rows whose ``id`` may be among ``ids``: all that are, and a few that aren't.
+def only_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among the values of ``ids``, by the same plan at every size.
 
-    Spares a join most of the rows that it would shuffle in vain. The ids' hashes set
-    bits in a map of ``bits`` bits (4 MB), whatever their number, so with very many
-    ids more rows pass, but none is lost.
+    The ids' hashes set bits in a map of fixed size, which drops most other rows
+    where they are read, without Python. Only the rest is shuffled and joined exactly.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(bits))
-    parts = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("n")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
-    table = np.zeros((bits // 32768 + 2, 4096), np.uint8)
-    for part in parts:
-        table[part["n"]] = np.frombuffer(part["bits"], np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("boolean")
-    def marked(numbers: pa.Array, places: pa.Array) -> pa.Array:
-        n, p = numbers.to_numpy(), places.to_numpy()
-        return pa.array((shared.value[n, p // 8] >> (p % 8).astype(np.uint8) & 1).astype(bool))
-
-    return rows.where(marked(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+    place = F.pmod(F.xxhash64(column), F.lit(ID_WORDS * 64))
+    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    every = ids.sparkSession.range(ID_WORDS).select(F.col("id").cast("int").alias("word")).join(words, "word", "left").na.fill(0)
+    table = every.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return rows.where(F.getbit(F.get(table, word), bit) == 1).join(ids.hint("merge"), column, "left_semi")
 
 
 def id_remainder(column: str, divisor: int):

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common import likely_among, map_texts, written
+from millrace.llm.common import map_texts, only_among, written
 from millrace.llm.components import connected_components
 
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**5)**28 = 1.5e-5.
@@ -267,7 +267,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def sets_of(ids: DataFrame) -> DataFrame:
         involved = written(ids.distinct(), "involved")
-        return written(map_texts(likely_among(texts, involved).join(involved, "id", "left_semi"), "id long, shingles binary", make), "sets")
+        return written(map_texts(only_among(texts, involved, "id"), "id long, shingles binary", make), "sets")
 
     def ends(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.col("a").alias("id")).union(pairs.select("b"))

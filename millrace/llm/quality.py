@@ -14,13 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.common import written
+from millrace.llm.common import only_among, written
 
 BUCKETS = 8192
 #: Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.001
-#: 64-bit words in the map of trusted ids: 8 MB. With very many ids more texts pass it, but none is lost.
-ID_WORDS = 1 << 20
 
 _SPACE = r"[ \t-\r]+"
 
@@ -71,20 +69,6 @@ def buckets_of(words: Column) -> Column:
     return F.concat(F.transform(words, lambda w: bucket(w)), pairs)
 
 
-def only_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, by the same plan at every size.
-
-    The ids' hashes set bits in a map of fixed size, which drops most other rows
-    where they are read. Only the rest is shuffled and joined exactly.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_WORDS * 64))
-    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
-    words = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    every = ids.sparkSession.range(ID_WORDS).select(F.col("id").cast("int").alias("word")).join(words, "word", "left").na.fill(0)
-    table = every.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return docs.where(F.getbit(F.get(table, word), bit) == 1).join(ids.hint("merge"), "doc_id", "left_semi")
-
-
 def log_ratios(raw: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: for each bucket, log P(trusted) - log P(raw), with one occurrence added to all. Both have ``text``."""
     def counts(docs: DataFrame, name: str) -> DataFrame:
@@ -142,7 +126,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts have no words and fail. Without trusted documents only the rules decide.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    ratios = log_ratios(docs.select("text"), only_among(docs.select("doc_id", "text"), good))
+    ratios = log_ratios(docs.select("text"), only_among(docs.select("doc_id", "text"), good, "doc_id"))
 
     text = F.coalesce("text", F.lit(""))
     plain = F.translate(text, " \t\n\x0b\f\r", "")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import pii, quality, secret_scan, token_packing, toxicity
+from millrace.llm.common import only_among
 
 
 def test_fullest_window_equals_all_subsets():
@@ -164,7 +165,7 @@ def test_ratios_equal_direct_counts(spark):
         return [h % quality.BUCKETS for h in hashes]
 
     raw, trusted = (np.bincount([b for t in x for b in buckets(t)], minlength=quality.BUCKETS) + 1 for x in (texts, texts[::3]))
-    found = quality.log_ratios(docs, quality.only_among(docs, good)).first().ratios
+    found = quality.log_ratios(docs, only_among(docs, good, "doc_id")).first().ratios
     assert np.allclose(found, np.log(trusted / trusted.sum()) - np.log(raw / raw.sum()))
 
 
