@@ -41,7 +41,7 @@ class Encoder:
     def vector(self, text: str | None) -> np.ndarray | None:
         """The normalised bundle of the whole text's trigrams, word edges included; None without a letter."""
         words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-        if not words:
+        if not any(map(str.isalpha, words)):  # digits such as ½ or Ⅷ are no letters
             return None
         codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64) % LETTERS
         if len(codes) < 3:

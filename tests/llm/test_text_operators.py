@@ -12,7 +12,7 @@ def test_languages_held_out_accuracy_and_odd_texts(make_docs):
     rng = random.Random(1)
     parts = {"en": ["th", "ing", "and", "er"], "de": ["sch", "ung", "ein", "ä"], "el": ["και", "το", "σι", "ν"]}
     langs = {i: list(parts)[i % 3] for i in range(150)}
-    texts = {i: _prose(rng, parts[lang], 30) for i, lang in langs.items()} | {200: None, 201: "", 202: "12 %%", 203: "thing " * 40_000}
+    texts = {i: _prose(rng, parts[lang], 30) for i, lang in langs.items()} | {200: None, 201: "", 202: "12 ½ ² Ⅷ %%", 203: "thing " * 40_000}
     rows = {r.doc_id: r for r in language_id.identify_languages(make_docs(texts, langs)).collect()}
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows.values())
     assert {rows[i].lang_pred for i in (200, 201, 202)} == {"und"} and rows[203].lang_pred == "en"
