@@ -98,3 +98,31 @@ def word_index(lines: DataFrame) -> DataFrame:
     spread = counts.groupBy("word").agg(F.count("*").alias("held"))
     weight = F.col("n") * F.log(files.scalar() / F.col("held"))
     return counts.join(spread, "word").select("word", "path", "n", "first_line", weight.alias("weight"))
+
+
+def word_pairs(df: DataFrame, text: str = "value") -> DataFrame:
+    """``first, second, n``: how often two lower-cased words follow each other in a text, whatever separates them."""
+    tokens = df.select(F.transform(raw_tokens(F.col(text)), lambda t: lower_word(t)).alias("w"))
+    pairs = F.transform(F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))), lambda t, i: F.struct(F.get("w", i).alias("first"), t.alias("second")))
+    return tokens.select(F.explode(pairs).alias("p")).groupBy("p.first", "p.second").agg(F.count("*").alias("n"))
+
+
+def set_phrases(pairs: DataFrame, k: int = 1000) -> DataFrame:
+    """``rank, first, second, n, score``: the ``k`` pairs that stand together most clearly more often than chance.
+
+    ``pairs`` has ``first, second, n``. The score is the log-likelihood ratio of the two-by-two table of a pair, to
+    three decimals; pairs that are rarer than chance don't count. Ties go by code point.
+    """
+    total = F.broadcast(pairs.agg(F.sum("n").alias("all")))
+    starts = pairs.groupBy("first").agg(F.sum("n").alias("a"))
+    ends = pairs.groupBy("second").agg(F.sum("n").alias("b"))
+    n, a, b, every = (F.col(c).cast("double") for c in ("n", "a", "b", "all"))
+
+    def cell(k, row, column):
+        return F.when(k > 0, k * F.log(k * every / (row * column))).otherwise(0.0)
+
+    ratio = 2 * (cell(n, a, b) + cell(a - n, a, every - b) + cell(b - n, every - a, b) + cell(every - a - b + n, every - a, every - b))
+    scored = pairs.join(starts, "first").join(ends, "second").crossJoin(total).where(n > a * b / every)
+    best = scored.select("first", "second", "n", F.round(ratio, 3).alias("score")).orderBy(F.desc("score"), "first", "second").limit(k)
+    order = Window.orderBy(F.desc("score"), "first", "second")  # over k rows
+    return best.select(F.row_number().over(order).alias("rank"), "first", "second", "n", "score")

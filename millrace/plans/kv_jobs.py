@@ -46,6 +46,11 @@ def blob_ingest_files(spark: SparkSession, files: DataFrame, topic_location: str
     )
 
 
+def folder_ingest(spark: SparkSession, directory: str, topic_location: str) -> DataFrame:
+    """Publish every file of a folder tree as one message, keyed by its path in the folder; ``key, value, length`` read back."""
+    return blob_ingest_files(spark, blobs.read_folder(spark, directory), topic_location).drop("offset")
+
+
 def blob_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole files of ``blob_files`` as keyed messages on the blob topic."""
     files = read_table(spark, data_dir, "blob_files")

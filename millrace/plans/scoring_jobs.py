@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from millrace.functions import numbers as N
 from millrace.operators import constraints, records, scoring
 from millrace.session import new_work_dir, spread
 from millrace.sources import files, jdbc, topics
-from millrace.sources.tables import read_table, table_overwrite
+from millrace.sources.tables import read_table, table_overwrite, table_scan
 
 IMAGE_DIM = 784
 EMBEDDING_DIM = 64
@@ -109,7 +110,7 @@ def score_warehouse(spark: SparkSession, images: DataFrame, target: str, loader=
     """Score ``key, image`` rows and replace the target table's contents."""
     scores = score_vectors(records.feature_vectors(images, dim), loader or scoring.FixedModelLoader(dim), dim)
     table_overwrite(scores, target, SCORE_SCHEMA)
-    return spark.read.parquet(target) if "/" in target else spark.read.table(target)
+    return table_scan(spark, target)
 
 
 def score_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,77 @@ def reload_images(spark: SparkSession, lines: DataFrame, target: str, max_image:
     return constraints.table_reload(candidates, target, schema, "key", max_lengths={"image": (max_image, "too_long")})
 
 
+def compare_models(spark: SparkSession, table: str, old: str, new: str, dim: int = IMAGE_DIM) -> DataFrame:
+    """``imageKey, old_class, old_score, new_class, new_score``: the best class of two saved models for each image.
+
+    ``table`` is a catalog table or folder of ``key, image``; images that can't be
+    scored are left out. Both models score a batch of rows in the same pass.
+    """
+    vectors = records.feature_vectors(table_scan(spark, table).select("key", "image"), dim)
+    valid = records.rows_where(vectors, F.col("problem").isNull(), ["key", "features"])
+    scored = scoring.batch_score(valid, scoring.SavedModelsLoader([old, new]), dim)
+
+    def best(name: str, start: int) -> list:
+        scores = F.slice("scores", start, scoring.CLASSES)
+        return [(F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias(f"{name}_class"), F.array_max(scores).alias(f"{name}_score")]
+
+    return scored.select(F.col("key").alias("imageKey"), *best("old", 1), *best("new", scoring.CLASSES + 1))
+
+
+def fit_penalised_softmax(labelled: DataFrame, dim: int, penalty: float, classes: int = scoring.CLASSES,
+                          features: str = "features", label: str = "label") -> scoring.LinearSoftmax:
+    """The one ``softmax(W x + b)`` with the least mean log-loss plus ``penalty`` times the squares of all of W and b.
+
+    Spark ML leaves the intercept out of its penalty, so the bias is fitted as the
+    weight of a further feature that is always 1. As Spark ML also ignores constant
+    features, all of them are reflected at a plane first, which keeps the penalty.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    normal = np.random.default_rng(3).normal(size=dim + 1)
+    normal /= np.linalg.norm(normal)
+    widened = F.concat(F.transform(features, lambda x: x.cast("double")), F.array(F.lit(1.0)))
+    plane = F.array(*[F.lit(float(x)) for x in normal])
+    along = F.aggregate(F.zip_with("x", plane, lambda x, v: x * v), F.lit(0.0), lambda a, x: a + x)
+    reflected = F.zip_with("x", plane, lambda x, v: x - 2 * v * F.col("along"))
+    classed = F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+    data = labelled.select(classed, widened.alias("x")).select("*", along.alias("along")).select(
+        "label", array_to_vector(reflected).alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = LogisticRegression(featuresCol="vec", labelCol="label", family="multinomial", fitIntercept=False, standardization=False,
+                                    regParam=2 * penalty, elasticNetParam=0.0, maxIter=1000, tol=1e-11).fit(data)
+    finally:
+        data.unpersist()
+    weights = fitted.coefficientMatrix.toArray().T
+    weights = weights - 2 * np.outer(normal, normal @ weights)
+    return scoring.LinearSoftmax(weights[:dim], weights[dim])
+
+
+def held_out_accuracy(vectors: DataFrame, held_out, dim: int, model_path: str, penalty: float = 0.005,
+                      features: str = "features", label: str = "label") -> DataFrame:
+    """``label, rows, accuracy, log_loss`` of a scorer on the rows where ``held_out`` holds, after fitting it on the others.
+
+    Rows without a label from 0 to 9 or without exactly ``dim`` finite values don't
+    count. The model is saved at ``model_path``, where scoring jobs can load it.
+    """
+    finite = F.forall(features, lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = vectors.where(F.col(label).between(0, scoring.CLASSES - 1) & scoring.complete_vectors(F.col(features), dim) & finite)
+    scoring.save_model(fit_penalised_softmax(usable.where(~held_out), dim, penalty, features=features, label=label), model_path)
+    tested = usable.where(held_out).select(F.col(label).cast("int").alias("key"), F.col(features).alias("features"))
+    own = F.get("scores", F.col("key"))
+    right = F.array_position("scores", F.array_max("scores")) - 1 == F.col("key")
+    return scoring.batch_score(tested, scoring.SavedModelLoader(model_path), dim).groupBy(F.col("key").alias("label")).agg(
+        F.count("*").alias("rows"), F.avg(right.cast("double")).alias("accuracy"), F.avg(-F.log(own)).alias("log_loss"))
+
+
+def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and log-loss per class on every fifth embedding, for a scorer fitted on the others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return held_out_accuracy(vectors, F.col("vec_id") % 5 == 0, EMBEDDING_DIM,
+                             os.path.join(new_work_dir(spark, "accuracy"), "scorer.npz"), features="embedding")
+
+
 def train_linear_softmax(labelled: DataFrame, dim: int, model_path: str, classes: int = scoring.CLASSES,
                          features: str = "features", label: str = "label", key: str = "key") -> DataFrame:
     """Fit ``softmax(W x + b)`` by multinomial logistic regression and save it.
@@ -243,7 +315,7 @@ def score_job(spark: SparkSession, source: str, sink: str, input: str, output: s
         if source == "jdbc":
             images = jdbc.jdbc_scan(spark, input, source_table, split_by="key", schema="key BIGINT, image STRING", properties=properties)
         else:
-            images = spark.read.parquet(input) if "/" in input else spark.read.table(input)
+            images = table_scan(spark, input)
         vectors = records.feature_vectors(images.select("key", "image"), dim)
         records.rows_where(vectors, F.col("problem").isNotNull(), ["key", "problem"]).write.parquet(quarantine)
         scores = score_vectors(vectors, loader, dim)
@@ -260,7 +332,7 @@ def score_job(spark: SparkSession, source: str, sink: str, input: str, output: s
         jdbc.jdbc_upsert(scores, url, table, RESULT_COLUMNS, ["imageKey"], properties=properties)
         return jdbc.jdbc_scan(spark, url, table, split_by="imageKey", properties=properties)
     table_overwrite(scores, output, SCORE_SCHEMA)
-    return spark.read.parquet(output) if "/" in output else spark.read.table(output)
+    return table_scan(spark, output)
 
 
 def score_images_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

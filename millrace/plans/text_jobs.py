@@ -61,6 +61,13 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_items(ops.words(_lines(spark, data_dir)), support=0.005, error=0.001)
 
 
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 pairs of neighbouring words that stand together most clearly more often than chance."""
+    pairs = os.path.join(new_work_dir(spark, "word-pairs"), "pairs")
+    ops.word_pairs(_lines(spark, data_dir)).write.parquet(pairs)
+    return ops.set_phrases(spark.read.parquet(pairs))
+
+
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search index over the text files, written as a table sorted by word."""
     lines = spread(read_table(spark, data_dir, "text_lines").select("path", "line_no", "value"))

@@ -11,11 +11,14 @@ writes the same file again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import new_work_dir
 from millrace.sources.storage import empty_files, open_store, qualified
 
 _MAX_NAME = 200
@@ -31,6 +34,50 @@ def read_blob_files(spark: SparkSession, pattern: str) -> DataFrame:
         F.lit(b"").alias("content")))
 
 
+def folder_files(spark: SparkSession, directory: str) -> DataFrame:
+    """One row per file of a folder tree, at any depth and whatever its name or size: ``path`` within the folder, and ``length``.
+
+    The folders of a level are listed by tasks, and what they find is written to
+    shared storage, so the driver only learns whether there is another level.
+    """
+    root = qualified(spark, directory).rstrip("/")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        filesystem, top = open_store(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = filesystem.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/")))
+                paths = [f"{folder}/{f.base_name}".lstrip("/") for f in found]
+                sizes = [None if f.type == fs.FileType.Directory else f.size for f in found]
+                yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "length"])
+
+    work, level, levels = new_work_dir(spark, "folder"), spark.createDataFrame([("",)], "path string"), []
+    while not level.isEmpty():
+        at = f"{work}/{len(levels)}"
+        level.mapInArrow(listed, "path string, length long").write.parquet(at)
+        levels.append(spark.read.parquet(at))
+        level = levels[-1].where("length is null").select("path").repartition(spark.sparkContext.defaultParallelism)
+    return reduce(DataFrame.unionByName, levels).where("length is not null")
+
+
+def read_folder(spark: SparkSession, directory: str) -> DataFrame:
+    """``path, length, content`` of every file of a folder tree; ``path`` is as on disk, relative to the folder."""
+    root = qualified(spark, directory).rstrip("/")
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, top = open_store(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with filesystem.open_input_stream(f"{top}/{path}") as src:
+                    data = src.read()
+                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(data)]), pa.array([data], pa.binary())], ["path", "length", "content"])
+
+    files = folder_files(spark, directory).repartition(spark.sparkContext.defaultParallelism * 4)
+    return files.select("path").mapInArrow(contents, "path string, length long, content binary")
+
+
 def blob_messages(files: DataFrame) -> DataFrame:
     """One keyed message per file: key = path, value = content byte for byte."""
     return files.select(

@@ -7,11 +7,16 @@ always name their columns, so the scan reads only what a job needs.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 
+#: Start of a version's folder name; Spark's readers pass over such names when they list the folder above.
+VERSION = "_version-"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -43,25 +48,50 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return reader.parquet(path)
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete versions in a table's folder, the oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    where = hadoop.Path(folder)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return []
+    names = [s.getPath().getName() for s in store.listStatus(where) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(VERSION) and store.exists(hadoop.Path(f"{folder}/{n}/_SUCCESS")))
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Whole warehouse table from the session catalog, or a Parquet path."""
-    if "/" in name:
-        return spark.read.parquet(name)
-    return spark.read.table(name)
+    """Whole table from the session catalog, or in a folder: its latest complete version, or the Parquet files there."""
+    if "/" not in name:
+        return spark.read.table(name)
+    versions = _versions(spark, name)
+    return spark.read.parquet(f"{name.rstrip('/')}/{versions[-1]}" if versions else name)
 
 
 def table_overwrite(df: DataFrame, target: str, schema: StructType) -> None:
     """Create the table if needed and replace all its rows, under a declared schema.
 
-    ``target`` is a catalog table name, or a path for a Parquet directory.
+    ``target`` is a catalog table name, or a folder that :func:`table_scan` reads.
+    The rows go to a new version beside the old one, which takes effect in one step
+    when all of them are written: a write that fails changes nothing, readers see
+    the old rows or the new ones, and ``df`` may read the table itself. Old versions
+    stay for those who still read them, until their owner removes them.
     Columns are matched by name and cast to the declared types and order;
     not-null columns are the caller's to check beforehand (see
     :mod:`millrace.operators.constraints`), as Parquet does not enforce them.
     """
+    spark = df.sparkSession
     relaxed = StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
-    shaped = df.to(relaxed)
-    writer = shaped.write.mode("overwrite")
-    if "/" in target:
-        writer.parquet(target)
+    named = "/" not in target
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{target}.versions" if named else target.rstrip("/")
+    versions = _versions(spark, folder)
+    number = int(versions[-1][len(VERSION):].split("-")[0]) + 1 if versions else 1
+    written = f"{folder}/{VERSION}{number:010d}-{uuid.uuid4().hex[:8]}"
+    df.to(relaxed).write.parquet(written)
+    if not named:
+        return
+    if spark.catalog.tableExists(target) and spark.read.table(target).schema == relaxed:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{written}'")
+        spark.catalog.refreshTable(target)
     else:
-        writer.saveAsTable(target)
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.catalog.createTable(target, path=written, source="parquet", schema=relaxed)

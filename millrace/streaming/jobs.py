@@ -97,6 +97,23 @@ def copied_topic(spark: SparkSession, sink: str) -> DataFrame:
     return messages.dedupe_messages(spark.read.parquet(sink))
 
 
+def follow_topic(source: DataFrame, sink: str, checkpoint: str):
+    """Starts a live consumer that delivers every message of ``source`` to ``sink``, with the number of its batch.
+
+    Returns the running query. A batch that is repeated after a failure replaces what it delivered before.
+    """
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*MESSAGE_ID, "key", "value").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver).start()
+
+
+def followed_topic(spark: SparkSession, sink: str) -> DataFrame:
+    """``topic, partition, offset, key, value, batch`` of what a consumer delivered; redelivered copies count in their first batch."""
+    first = F.min(F.struct(F.col("batch").cast("bigint").alias("batch"), "key", "value")).alias("m")
+    return spark.read.parquet(sink).groupBy(*MESSAGE_ID).agg(first).select(*MESSAGE_ID, "m.key", "m.value", "m.batch")
+
+
 def minute_counts(source: DataFrame, sink: str, checkpoint: str) -> None:
     """Logs identity, time and size of every delivery; late messages are rows like any others."""
     rows = source.select(*message_id(source), "timestamp", F.octet_length("value").alias("size"))

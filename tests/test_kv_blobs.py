@@ -73,3 +73,14 @@ def test_folder_read_includes_empty_files(spark, tmp_path):
     (tmp_path / "none").write_bytes(b"")
     got = {r.path.rsplit("/", 1)[1]: (r.length, bytes(r.content)) for r in blobs.read_blob_files(spark, str(tmp_path)).collect()}
     assert sorted(got.values()) == [(0, b""), (2, b"xy")]
+
+
+def test_every_file_of_a_folder_tree_becomes_a_message(spark, tmp_path):
+    files = {"a/b/c/deep.bin": b"\x00\xff", "a/x [1]%2F.bin": b"one", "a/empty.done": b"", "top é.txt": b"two", "_hidden/.dot": b"three"}
+    for name, data in files.items():
+        path = tmp_path / "tree" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    (tmp_path / "tree" / "no files here").mkdir()
+    rows = kv_jobs.folder_ingest(spark, str(tmp_path / "tree"), str(tmp_path / "topic")).collect()
+    assert {r.key: (bytes(r.value), r.length) for r in rows} == {k: (v, len(v)) for k, v in files.items()} and len(rows) == len(files)

@@ -155,3 +155,24 @@ def test_word_index_counts_files_and_lines(spark):
            word_index(spark.createDataFrame(lines, "path string, line_no long, value string")).collect()}
     assert got == {("fox", "p"): (2, 1, round(2 * math.log(3), 9)), ("owl", "p"): (1, 2, round(math.log(1.5), 9)),
                    ("owl", "q"): (1, 5, round(math.log(1.5), 9))}
+
+
+def test_set_phrases_equal_direct_counts(spark):
+    import math
+    import random
+    from collections import Counter
+
+    rng = random.Random(5)
+    lines = [" ".join(rng.choice(["New York", "city", "old", "town", "a-b"]) for _ in range(rng.randrange(9))) for _ in range(80)] + [None, "", "one"]
+    pairs = Counter()
+    for line in lines:
+        words = (line or "").lower().replace("-", " ").split()
+        pairs.update(zip(words, words[1:]))
+    total, want = sum(pairs.values()), []
+    for (x, y), n in pairs.items():
+        a, b = sum(c for p, c in pairs.items() if p[0] == x), sum(c for p, c in pairs.items() if p[1] == y)
+        cells = [(n, a * b), (a - n, a * (total - b)), (b - n, (total - a) * b), (total - a - b + n, (total - a) * (total - b))]
+        if n * total > a * b:
+            want.append((-round(2 * sum(k * math.log(k * total / e) for k, e in cells if k), 3), x, y, n))
+    got = ops.set_phrases(ops.word_pairs(spark.createDataFrame([(x,) for x in lines], "value string")), k=6).collect()
+    assert [(r.rank, r.first, r.second, r.n, r.score) for r in got] == [(i + 1, x, y, n, -s) for i, (s, x, y, n) in enumerate(sorted(want)[:6])]
