@@ -13,6 +13,7 @@ other, and the states that are reached are counted. Sums over all tasks are exac
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +28,8 @@ from millrace.llm.common import slices, written
 TRIE_PHRASES = 1 << 19
 #: Bits of the map of hashes that a level lets pass. If very many set bits, more candidates pass, but none is lost.
 MARK_BITS = 1 << 26
+#: Bits of a phrase's hash: enough to tell candidates from the rest, and few to shuffle.
+PHRASE_BITS = 36
 #: Different words, and hashes of phrases, that a task holds before it sends them on.
 WORDS_AT_ONCE, HASHES_AT_ONCE = 500_000, 4_000_000
 
@@ -115,7 +118,7 @@ class _Levels:
         for length in range(1, longest + 1):
             if length > 1:
                 grams = _mixed(grams[:-1] * _ODD + codes[length - 1 :])
-                hashes = grams >> np.uint64(24)  # 40 bits do to choose candidates and take less room
+                hashes = grams >> np.uint64(64 - PHRASE_BITS)
                 open_ = open_[:-1] & open_[1:]
             if length <= len(self.marks):
                 at = np.flatnonzero(open_)
@@ -145,12 +148,12 @@ def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit numbers by byte: all first bytes, then all second ones, which the shuffle compresses well where they are alike."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers compressed by byte: all first bytes, then all second ones, most of them alike."""
+    return zlib.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def _unplaned(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
 
 
 def _hashed_counts(marks: list, parts: int):
@@ -164,10 +167,10 @@ def _hashed_counts(marks: list, parts: int):
 
         def flush() -> Iterator[pa.RecordBatch]:
             hashes, counts = _summed(*held)
-            share = (_mixed(hashes) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            cuts = np.searchsorted(share[order], np.arange(parts + 1))
-            rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            bits = PHRASE_BITS if marks else 64
+            edges = np.array([(p << bits) // parts for p in range(1, parts)], np.uint64)  # shares are ranges, so steps are short
+            cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
+            rows = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p for p, _ in rows], pa.int64()), pa.array([_planes(np.diff(hashes[at], prepend=np.uint64(0))) for _, at in rows], pa.binary()),
                  pa.array([_planes(counts[at]) for _, at in rows], pa.binary())], ["part", "steps", "counts"])
@@ -402,7 +405,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     places = free.select("w", F.posexplode("w").alias("at", "code"))
     wanted = places.select("code").distinct()
     marks = _marked(wanted.withColumnRenamed("code", "h"))
-    spelt = texts.mapInArrow(_spell(marks), "lang string, word string, code long").join(wanted, "code", "left_semi").distinct()
+    spelt = texts.mapInArrow(_spell(marks), "lang string, word string, code long").distinct()
     names = places.join(spelt, "code").groupBy("w").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     named = free.join(names.select("w", "lang", F.array_join("words.word", " ").alias("phrase")), "w")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
