@@ -1,8 +1,8 @@
 """Set phrases of each language: runs of two to four words that stand together more often than their parts suggest.
 
-A word becomes a 64-bit code that mixes in its language, so texts of all languages
+A word becomes a 64-bit code that holds a mark of its language, so texts of all languages
 are counted together, and a text is stored once as the codes of its words with 0 at
-each break. Candidates are found level by level. A phrase is frequent only if both of its
+each break. The mark also lets phrases be ranked before any word is spelt. Candidates are found level by level. A phrase is frequent only if both of its
 shorter phrases are, so a level only looks at places where those may be; hashed
 counts of what stands there leave candidates that miss no frequent phrase. The
 candidates go into double-array tries of bounded size. Each is broadcast in turn, and
@@ -30,6 +30,8 @@ TRIE_PHRASES = 1 << 19
 MARK_BITS = 1 << 26
 #: Bits of a phrase's hash: enough to tell candidates from the rest, and few to shuffle.
 PHRASE_BITS = 36
+#: Where a code holds its language's mark: between the bits that choose a share and those that choose a place in a map.
+LANG_SHIFT, LANG_BITS = 26, 12
 #: Different words, and hashes of phrases, that a task holds before it sends them on.
 WORDS_AT_ONCE, HASHES_AT_ONCE = 500_000, 4_000_000
 
@@ -44,11 +46,17 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def lang_mark(lang: str) -> int:
+    """A language's mark; a few languages may share one."""
+    return zlib.crc32(lang.encode()) % (1 << LANG_BITS)
+
+
 def _codes(tokens: list[bytes], lang: str) -> np.ndarray:
     from xxhash import xxh3_64_intdigest
 
     hashes = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    return _mixed(hashes + np.uint64(xxh3_64_intdigest(lang.encode())))
+    mixed = _mixed(hashes + np.uint64(xxh3_64_intdigest(lang.encode())))
+    return mixed & ~np.uint64(((1 << LANG_BITS) - 1) << LANG_SHIFT) | np.uint64(lang_mark(lang) << LANG_SHIFT)
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -84,14 +92,16 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     breaks = set(_BREAKS)
     for batch in batches:
         for part in slices(batch, 1):
-            made, words = [], []
+            made, words, marks = [], [], []
             for lang, text in zip(*(c.to_pylist() for c in part.columns)):
                 tokens = _tokens(text)
                 codes = _codes(tokens, lang)
                 codes[[i for i, t in enumerate(tokens) if t in breaks]] = 0
                 made.append(codes.tobytes() + bytes(8))
                 words.append(np.count_nonzero(codes))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words, pa.int64()), pa.array(made, pa.binary())], ["lang", "n", "codes"])
+                marks.append(lang_mark(lang))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(marks, pa.int64()), pa.array(words, pa.int64()), pa.array(made, pa.binary())], ["lang", "mark", "n", "codes"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -368,6 +378,18 @@ def phrase_counts(codes: DataFrame, words: int, least: int, longest: int) -> Dat
         F.filter(F.array(*names), lambda c: c != 0).alias("w"), "f"))
 
 
+def _leading(phrases: DataFrame, langs: DataFrame, most: int) -> DataFrame:
+    """The phrases that may be among the ``most`` of their language, found without their words.
+
+    ``langs`` has each language's ``mark``. Where languages share a mark, all their phrases stay.
+    """
+    marks = langs.groupBy("mark").agg(F.count("*").alias("langs"))
+    marked = phrases.withColumn("mark", F.shiftrightunsigned(F.col("w")[0], LANG_SHIFT).bitwiseAND((1 << LANG_BITS) - 1))
+    order = Window.partitionBy("mark").orderBy(F.desc("score"), F.desc("a"))
+    alone = marked.join(marks.where("langs = 1"), "mark", "left_semi").withColumn("place", F.rank().over(order)).where(F.col("place") <= most)
+    return alone.drop("place").unionByName(marked.join(marks.where("langs > 1"), "mark", "left_semi")).drop("mark")
+
+
 def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int = 2000, covered: int = 80) -> DataFrame:
     """The ``most`` firmest phrases of each language: ``lang, rank, phrase, a, l, r, n, score``.
 
@@ -382,8 +404,8 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     ignored, and without a candidate the result is empty.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    stored = written(texts.mapInArrow(_encode, "lang string, n long, codes binary"), "codes")
-    totals = stored.groupBy("lang").agg(F.sum("n").alias("n"))
+    stored = written(texts.mapInArrow(_encode, "lang string, mark long, n long, codes binary"), "codes")
+    langs = stored.groupBy("lang", "mark").agg(F.sum("n").alias("n"))
     words = stored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     parts = written(phrase_counts(stored.select("codes"), words, least, longest), "phrases")
     size = F.size("w")
@@ -401,7 +423,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     free = weakest.join(around, "w", "left").where(
         F.expr(f"longer is null or 100 * cast(longer as decimal(19, 0)) < {covered} * cast(a as decimal(19, 0))")).drop("longer")
 
-    free = written(free, "free")
+    free = written(_leading(written(free, "free"), langs, most), "leading")
     places = free.select("w", F.posexplode("w").alias("at", "code"))
     wanted = places.select("code").distinct()
     marks = _marked(wanted.withColumnRenamed("code", "h"))
@@ -410,4 +432,4 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     named = free.join(names.select("w", "lang", F.array_join("words.word", " ").alias("phrase")), "w")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     first = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    return first.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return first.join(langs, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import collocations
-from millrace.llm.collocations import count_states, double_array, mine_phrases
+from millrace.llm.collocations import count_states, double_array, lang_mark, mine_phrases
 
 
 def _direct(texts, langs, least, most, longest=4):
@@ -47,6 +47,16 @@ def test_phrases_equal_a_full_count(make_docs, monkeypatch, trie_phrases):
     assert len({r[0] for r in want}) == 3 and sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_ranks_of_languages_with_one_mark(make_docs):
+    twin = next(name for i in range(10**6) if lang_mark(name := f"x{i}") == lang_mark("en"))
+    rng = random.Random(3)
+    texts = {i: " ".join(rng.choice("abcdefgh") for _ in range(80)) for i in range(90)}
+    langs = {i: ["en", twin, "de"][i % 3] for i in texts}
+    found = mine_phrases(make_docs(texts, langs), least=5, most=7)
+    want = _direct(texts, langs, 5, 7)
+    assert len(want) == 21 and sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_no_phrases(make_docs):
     assert mine_phrases(make_docs({})).count() == 0
     assert mine_phrases(make_docs({1: "too rare to count", 2: None})).count() == 0
