@@ -32,8 +32,8 @@ MARK_BITS = 1 << 26
 PHRASE_BITS = 36
 #: Where a code holds its language's mark: between the bits that choose a share and those that choose a place in a map.
 LANG_SHIFT, LANG_BITS = 26, 12
-#: Different words, and hashes of phrases, that a task holds before it sends them on.
-WORDS_AT_ONCE, HASHES_AT_ONCE = 500_000, 4_000_000
+#: Different words, phrases, and hashes of phrases, that a task holds before it sends them on.
+WORDS_AT_ONCE, PHRASES_AT_ONCE, HASHES_AT_ONCE = 500_000, 1_000_000, 4_000_000
 
 _TOKEN = re.compile(rb"[.,;:!?\n-\r]|[^ \t.,;:!?\n-\r]+")
 _BREAKS = [bytes([c]) for c in b".,;:!?\n\x0b\x0c\r"]
@@ -208,17 +208,65 @@ def _frequent_hashes(least: int):
     return run
 
 
-def _candidates(marks: list):
-    """The words of each phrase of two or more that passes the marks, once for each run of texts; missing words are 0."""
+def _distinct_rows(rows: np.ndarray) -> np.ndarray:
+    """The different rows, in order."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]]
+
+
+def _candidates(marks: list, parts: int):
+    """The words of the phrases of two or more that pass the marks, in ``parts`` shares by their first two words.
+
+    A task sends each phrase once, and none that begins a longer one it sends. A
+    share holds its different words in order, as steps, and the phrases as places among them, 0 after the last word.
+    """
+    longest = len(marks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = _Levels(marks)
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            phrases = _distinct_rows(np.concatenate(held))
+            # In this order a phrase stands right before those that it begins.
+            begins = ((phrases[:-1] == phrases[1:]) | (phrases[:-1] == 0)).all(axis=1)
+            phrases = phrases[~np.append(begins, False)[: len(phrases)]]
+            share = _mixed(phrases[:, 0] * _ODD + phrases[:, 1]) % np.uint64(parts)
+            rows = []
+            for part in np.unique(share).tolist():
+                own = phrases[share == part]
+                words = np.unique(np.append(own, np.uint64(0)))
+                rows.append((part, _planes(np.diff(words)), _planes(np.searchsorted(words, own.T.reshape(-1)).astype(np.uint64))))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))], ["part", "steps", "places"])
+
         for codes in _runs(batches):
-            for length, (grams, open_) in enumerate(levels(codes, len(marks)), 1):
-                if length > 1:
-                    at = np.flatnonzero(open_)
-                    at = at[np.unique(grams[at], return_index=True)[1]]
-                    words = [codes[at + i] if i < length else np.zeros(len(at), np.uint64) for i in range(len(marks))]
-                    yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)) for w in words], [f"w{i}" for i in range(len(marks))])
+            depth = np.zeros(len(codes), np.int8)
+            for length, (_, open_) in enumerate(levels(codes, longest), 1):
+                depth[: len(open_)][open_] = length
+            at = np.flatnonzero(depth > 1)
+            padded = np.append(codes, np.zeros(longest, np.uint64))
+            held.append(_distinct_rows(np.column_stack([np.where(depth[at] > i, padded[at + i], np.uint64(0)) for i in range(longest)])))
+            if sum(map(len, held)) > PHRASES_AT_ONCE:
+                yield flush()
+                held.clear()
+        if held:
+            yield flush()
+
+    return run
+
+
+def _distinct_phrases(longest: int):
+    """The phrases of a share and all their beginnings of two words or more, each once."""
+    def run(table: pa.Table) -> pa.Table:
+        found = []
+        for steps, places in zip(table["steps"].to_pylist(), table["places"].to_pylist()):
+            words = np.append(np.uint64(0), np.cumsum(_unplaned(steps), dtype=np.uint64))
+            found.append(words[_unplaned(places).astype(np.int64)].reshape(longest, -1).T)
+        phrases = _distinct_rows(np.concatenate(found))
+        heads = [np.where(np.arange(longest) < length, phrases[phrases[:, length] != 0], np.uint64(0)) for length in range(2, longest)]
+        phrases = _distinct_rows(np.concatenate([phrases, *heads]))
+        return pa.table({f"w{i}": np.ascontiguousarray(phrases[:, i]).view(np.int64) for i in range(longest)})
 
     return run
 
@@ -354,7 +402,8 @@ def phrase_counts(codes: DataFrame, words: int, least: int, longest: int) -> Dat
         marks.append(_marked(seen))
     names = [f"w{i}" for i in range(longest)]
     columns = ", ".join(f"{c} long" for c in names)
-    candidates = written(codes.mapInArrow(_candidates(marks), columns).distinct(), "candidates")
+    candidates = written(codes.mapInArrow(_candidates(marks, parts), "part long, steps binary, places binary").groupBy("part").applyInArrow(
+        _distinct_phrases(longest), columns), "candidates")
     shards = max(-(-candidates.count() // TRIE_PHRASES), 1)
     # A phrase and its beginnings have the same first two words.
     tries = written(candidates.withColumn("shard", F.pmod(F.xxhash64("w0", "w1"), F.lit(shards))).groupBy("shard").applyInArrow(
