@@ -62,7 +62,7 @@ def running_word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
 
 def stream_word_count(lines: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Run the running word count over all available lines into a keyed sink."""
-    run_to_end(_start(running_word_counts(lines), checkpoint, foreach=keyed_log_writer(sink),
+    run_to_end(_start(running_word_counts(lines), checkpoint, foreach=keyed_log_writer(sink, ["word"], ["n"]),
                       state_partitions=state_partitions))
 
 
@@ -74,7 +74,7 @@ def word_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_to_kv(writes: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Keep the latest value per ``(namespace, key)`` from a stream of writes in a keyed sink."""
-    run_to_end(_start(kv.kv_latest(writes), checkpoint, foreach=keyed_log_writer(sink),
+    run_to_end(_start(kv.kv_latest(writes), checkpoint, foreach=keyed_log_writer(sink, ["namespace", "key"], ["seq"]),
                       state_partitions=state_partitions))
 
 

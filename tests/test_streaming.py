@@ -130,3 +130,45 @@ def test_replayed_staff_batch_leaves_table_unchanged(spark, tmp_path):
     for _ in range(2):
         jobs_batch = staff_jobs.staff_upsert_jdbc(spark, batch, url, "S")
         assert [(r.id, r.name) for r in jobs_batch.collect()] == [(1, "abc")]
+
+
+def test_long_log_is_merged_as_it_grows(spark, tmp_path, monkeypatch):
+    from millrace.streaming import sinks
+
+    # A log of plain files, as compact_keyed_log leaves it, is continued.
+    sink = str(tmp_path / "log")
+    spark.createDataFrame([("old", 1, 0), ("k0", -1, 0)], "word string, n long, _batch_id long").write.parquet(sink)
+    write = sinks.keyed_log_writer(sink, ["word"], ["n"], fan_in=3)
+    want = {"old": 1, "k0": -1}
+
+    def add(i):
+        rows = {"every": i, f"k{i % 4}": i}
+        write(spark.createDataFrame(list(rows.items()), "word string, n long"), i)
+        want.update(rows)
+
+    def read():
+        return dict(map(tuple, sinks.read_keyed_log(spark, sink, ["word"], ["n"]).collect()))
+
+    for i in range(8):
+        add(i)
+    assert read() == want
+    assert [s["level"] for s in sinks.live_segments(spark, sink)] == [-1, 1, 1, 0, 0]
+
+    # The ninth batch merges twice; the writer stops before the first merge counts.
+    saved, save = [], sinks.save_state
+
+    def stop_at_merge(path, state):
+        if saved:
+            raise OSError("stopped")
+        saved.append(state)
+        save(path, state)
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "save_state", stop_at_merge)
+        with pytest.raises(OSError):
+            add(8)
+    want |= {"every": 8, "k0": 8}
+    assert read() == want
+    add(8)  # the batch is repeated
+    assert read() == want
+    assert [s["level"] for s in sinks.live_segments(spark, sink)] == [-1, 2]
