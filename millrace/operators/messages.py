@@ -7,7 +7,7 @@ speaks of messages removes the copies first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -48,16 +48,16 @@ def route_by_initial(df: DataFrame, boundary: str = "N") -> DataFrame:
     return named.withColumn("route", route_code(F.col("name"), boundary))
 
 
-def split_key_value_lines(df: DataFrame, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+def split_key_value_lines(df: DataFrame, sep: str = ",", keep: tuple[str, ...] = ("partition", "offset")) -> tuple[DataFrame, DataFrame]:
     """Typed ``key<sep>value`` lines into keyed messages, split at the first separator.
 
-    Returns ``(accepted, rejected)``: accepted has ``partition, offset, key,
-    value``; rejected holds lines without a separator and null values.
+    Returns ``(accepted, rejected)``: accepted has ``*keep, key, value``;
+    rejected holds lines without a separator and null values.
     """
-    lines = dedupe_messages(df).select("partition", "offset", utf8_text(F.col("value")).alias("line"))
+    lines = dedupe_messages(df).select(*keep, utf8_text(F.col("value")).alias("line"))
     at = F.instr(F.col("line"), sep)
     accepted = lines.where(at > 0).select(
-        "partition", "offset",
+        *keep,
         F.substring_index(F.col("line"), sep, 1).alias("key"),
         F.expr(f"substr(line, instr(line, '{sep}') + {len(sep)})").alias("value"),
     )
@@ -135,3 +135,33 @@ def topic_completeness(df: DataFrame) -> DataFrame:
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
     return totals.join(gaps, ["topic", "partition"], "left").select(
         *totals.columns, missing.alias("missing"), F.when(missing > 0, F.col("gap")).alias("first_missing"))
+
+
+#: Longest pause within a session, in microseconds.
+PAUSE = 30 * 60 * 1_000_000
+
+
+def activity(df: DataFrame) -> DataFrame:
+    """``user, slot, started, ended, messages, notes``: what each user sent in each half hour.
+
+    Counts note and console messages that name a user. A slot is as long as the longest
+    pause within a session, so its messages always belong to one session.
+    """
+    notes = json_messages_to_rows(df.where("topic = 'notes'"), NOTE_SCHEMA, keep=("timestamp",)).select("user", "timestamp", F.lit(1).alias("note"))
+    lines, _ = split_key_value_lines(df.where("topic = 'console'"), keep=("timestamp",))
+    sent = notes.unionByName(lines.select(F.col("key").alias("user"), "timestamp", F.lit(0).alias("note"))).where("user <> ''")
+    return sent.groupBy("user", F.floor(F.unix_micros("timestamp") / PAUSE).alias("slot")).agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("messages"), F.sum("note").alias("notes"))
+
+
+def sessions(slots: DataFrame) -> DataFrame:
+    """``user, started, ended, messages, notes`` per session, from the rows of :func:`activity`.
+
+    A session ends at a pause of more than 30 minutes. A user has at most 48 rows for
+    each day, however many messages they send, so ordering them by user stays light.
+    """
+    by_time = Window.partitionBy("user").orderBy("slot")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(by_time))
+    numbered = slots.withColumn("first", F.coalesce(pause > PAUSE, F.lit(True)).cast("int")).withColumn("session", F.sum("first").over(by_time))
+    return numbered.groupBy("user", "session").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("messages").alias("messages"), F.sum("notes").alias("notes")).drop("session")

@@ -13,13 +13,13 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from millrace.functions import numbers as N
 from millrace.operators import constraints, records, scoring
 from millrace.session import new_work_dir, spread
 from millrace.sources import files, jdbc, topics
-from millrace.sources.tables import read_table, table_overwrite, table_scan
+from millrace.sources.tables import read_table, table_exists, table_overwrite, table_scan
 
 IMAGE_DIM = 784
 EMBEDDING_DIM = 64
@@ -119,6 +119,35 @@ def score_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_warehouse(spark, spread(read_table(spark, data_dir, "images")), target)
 
 
+REFRESHED_SCHEMA = StructType(SCORE_SCHEMA.fields + [StructField("scored_in", IntegerType()), StructField("image_sha256", StringType())])
+
+
+def refresh_scores(spark: SparkSession, images: DataFrame, target: str, run: int, quarantine: str,
+                   loader=None, dim: int = IMAGE_DIM) -> DataFrame:
+    """Brings the score table at ``target`` in step with ``images`` (``key, image``, one row per key).
+
+    Only images that are new or whose text has changed since they were scored pass the
+    model; they get ``run`` as their ``scored_in``. Scores of images that are gone or
+    can't be scored any more go, and ``quarantine`` lists the latter with their problem.
+    The table is replaced in one step at the end, so a run that fails leaves it as it was.
+    """
+    known = table_scan(spark, target) if table_exists(spark, target) else spark.createDataFrame([], REFRESHED_SCHEMA)
+    identity = ["imageKey", "image_sha256"]
+    present = images.select(F.col("key").alias("imageKey"), F.sha2(F.col("image").cast("binary"), 256).alias("image_sha256"), "image")
+    pending = present.join(known.select(*identity), identity, "left_anti").select(F.struct(*identity).alias("key"), "image")
+    vectors = records.feature_vectors(pending, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records.rows_where(vectors, F.col("problem").isNotNull(), ["key.imageKey", "problem"]).write.parquet(quarantine)
+        valid = records.rows_where(vectors, F.col("problem").isNull(), ["key", "features"])
+        scored = scoring.batch_score(valid, loader or scoring.FixedModelLoader(dim), dim).select(
+            "key.*", *[F.col("scores")[i].alias(f"pred{i}") for i in range(scoring.CLASSES)], F.lit(run).alias("scored_in"))
+        kept = known.join(present.select(*identity), identity, "left_semi")
+        table_overwrite(kept.unionByName(scored), target, REFRESHED_SCHEMA)
+    finally:
+        vectors.unpersist()
+    return table_scan(spark, target).drop("image_sha256")
+
+
 def image_lines_to_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload an images table from keyed lines, or report key and length violations."""
     target = os.path.join(new_work_dir(spark, "images"), "images")

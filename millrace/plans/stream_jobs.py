@@ -60,6 +60,14 @@ def topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.minute_counts_from_sink(spark, sink)
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions over the notes and console topics, kept up as a stream."""
+    work = new_work_dir(spark, "user-sessions")
+    sink, ckpt = os.path.join(work, "activity"), os.path.join(work, "checkpoint")
+    _twice(lambda: jobs.user_activity(_stream(spark, data_dir, "topic_messages"), sink, ckpt))
+    return jobs.sessions_from_sink(spark, sink)
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON requests from the request topic scored into JSON score messages."""
     work = new_work_dir(spark, "score-stream")

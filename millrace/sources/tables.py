@@ -59,6 +59,11 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if n.startswith(VERSION) and store.exists(hadoop.Path(f"{folder}/{n}/_SUCCESS")))
 
 
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether :func:`table_overwrite` has ever completed a table of this name or folder."""
+    return bool(_versions(spark, name)) if "/" in name else spark.catalog.tableExists(name)
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Whole table from the session catalog, or in a folder: its latest complete version, or the Parquet files there."""
     if "/" not in name:

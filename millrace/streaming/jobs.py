@@ -22,6 +22,7 @@ from millrace.operators import kv, messages, records, scoring, staff
 from millrace.operators import text as text_ops
 from millrace.sources import topics
 from millrace.streaming.sinks import keyed_log_writer, read_keyed_log, read_once_log, run_to_end
+from millrace.streaming.totals import SeenMessages, TotalsLog
 
 
 def _start(df: DataFrame, checkpoint: str, *, foreach=None, mode: str = "update", path: str | None = None,
@@ -125,6 +126,34 @@ def minute_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
     return messages.minute_counts(messages.dedupe_messages(spark.read.parquet(sink)), F.col("size"))
 
 
+def _activity_log(spark: SparkSession, sink: str) -> TotalsLog:
+    return TotalsLog(spark, sink, ["user", "slot"], {"started": F.min, "ended": F.max, "messages": F.sum, "notes": F.sum})
+
+
+def user_activity(source: DataFrame, sink: str, checkpoint: str) -> None:
+    """Keeps up each user's activity per half hour from the notes and console topics.
+
+    Late messages add to their own half hour, and redelivered ones count once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = SeenMessages(spark, f"{checkpoint}/seen", message_id(batch))
+        fresh = seen.unseen(batch, batch_id).persist()
+        try:
+            _activity_log(spark, sink).add(messages.activity(fresh), batch_id)
+            seen.add(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    run_to_end(_start(source.where(F.col("topic").isin("notes", "console")), checkpoint, foreach=write, mode="append"))
+
+
+def sessions_from_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """``user, started, ended, messages, notes`` of every session so far."""
+    return messages.sessions(_activity_log(spark, sink).read())
+
+
 # Scoring ------------------------------------------------------------------------------------------
 
 SCORE_MESSAGE_SCHEMA = StructType(
@@ -143,11 +172,13 @@ def score_stream(requests: DataFrame, location: str, checkpoint: str, loader, di
     """Streaming scoring: requests from a topic, JSON scores to ``out_topic``.
 
     Rejected requests go to ``quarantine_topic`` as they came, keyed by the reason.
-    Each request is parsed once, and a replayed micro-batch adds nothing.
+    Each request is parsed once, and a replayed micro-batch adds nothing. Which
+    messages were handled is kept beside the checkpoint's own files, one bit each.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = records.checked_requests(batch, dim).persist()
+        seen = SeenMessages(batch.sparkSession, f"{checkpoint}/seen", message_id(batch))
+        checked = records.checked_requests(records.request_rows(seen.unseen(batch, batch_id)), dim).persist()
         try:
             valid = checked.where("reason is null").select("key", "features")
             names = scoring.score_columns()
@@ -157,10 +188,11 @@ def score_stream(requests: DataFrame, location: str, checkpoint: str, loader, di
             rejected = checked.where("reason is not null").select(
                 F.encode("reason", "UTF-8").alias("key"), "value", F.lit(quarantine_topic).alias("topic"))
             topics.publish(outputs.unionByName(rejected), location, options=options, run=_batch_run(checkpoint, batch_id))
+            seen.add(checked, batch_id)
         finally:
             checked.unpersist()
 
-    run_to_end(_start(records.request_rows(requests), checkpoint, foreach=write, mode="append"))
+    run_to_end(_start(requests, checkpoint, foreach=write, mode="append"))
 
 
 def scores_from_topic(spark: SparkSession, location: str, out_topic: str = "digit_scores") -> DataFrame:

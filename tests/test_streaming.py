@@ -172,3 +172,52 @@ def test_long_log_is_merged_as_it_grows(spark, tmp_path, monkeypatch):
     add(8)  # the batch is repeated
     assert read() == want
     assert [s["level"] for s in sinks.live_segments(spark, sink)] == [-1, 2]
+
+
+def _direct_sessions(rows):
+    """Sessions of ``(user, time, is_note)`` rows, one message after the other."""
+    found = {}
+    for user, at, note in sorted(rows):
+        own = found.setdefault(user, [])
+        if not own or at - own[-1][1] > dt.timedelta(minutes=30):
+            own.append([at, at, 0, 0])
+        own[-1][1:] = [at, own[-1][2] + 1, own[-1][3] + note]
+    return sorted((user, *s) for user, own in found.items() for s in own)
+
+
+def test_sessions_join_late_messages_and_count_copies_once(spark, folders, monkeypatch):
+    import random
+
+    from millrace.streaming import totals
+
+    monkeypatch.setattr(totals, "FAN_IN", 2)
+    src, sink, ckpt = folders
+    rng, rows, expected = random.Random(4), [], []
+    for i in range(120):  # made-up messages of three users, in no order of time
+        user, at, note = rng.choice("abé"), T0 + dt.timedelta(minutes=rng.choice([0, 30, 31]) * rng.randrange(40), seconds=rng.choice([0, 0, 1])), i % 2
+        value = f'{{"user": "{user}"}}' if note else f"{user},hello, you"
+        rows.append((value.encode(), "notes" if note else "console", i % 3, i * 1000, at))
+        expected.append((user, at, note))
+    odd = [(b'{"user": ""}', "notes", 0, 7, T0), (b"no comma", "console", 0, 8, T0), (b",x", "console", 0, 9, T0),
+           (b"", "notes", 0, 10, T0), (b'{"user": 5}', "notes", 0, 11, T0), (b"a,b", "names", 0, 12, T0)]
+    parts = [rows[:40] + odd, rows[30:70] + rows[:3], rows[60:100], rows[100:] + rows[::7], rows[:50]]
+    for k, part in enumerate(parts):
+        _envelopes(spark, part).write.parquet(str(src / f"p{k}"))
+        if k != 1:
+            jobs.user_activity(_stream(spark, src, ENVELOPE), sink, ckpt)
+    got = [(r.user, r.started.astimezone(dt.timezone.utc), r.ended.astimezone(dt.timezone.utc), r.messages, r.notes)
+           for r in jobs.sessions_from_sink(spark, sink).collect()]
+    assert sorted(got) == _direct_sessions(expected)
+
+
+def test_replayed_batch_sees_only_earlier_messages(spark, tmp_path):
+    from millrace.streaming.totals import SeenMessages
+
+    batch = lambda *offsets: spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    seen = SeenMessages(spark, str(tmp_path / "seen"), ["topic", "partition", "offset"])
+    unseen = lambda rows, n: sorted(r.offset for r in seen.unseen(rows, n).collect())
+    seen.add(batch(0, 7, 8, 32_767, 32_768, 2**40), 0)
+    assert unseen(batch(0, 1, 7, 8, 9, 32_767, 32_768, 32_769, 2**40, 2**40 + 1), 1) == [1, 9, 32_769, 2**40 + 1]
+    seen.add(batch(1, 9), 1)
+    assert unseen(batch(1, 9, 0), 1) == [1, 9]
+    assert unseen(batch(1, 9, 0, 2), 2) == [2]
