@@ -8,6 +8,7 @@ from millrace.llm import (
     bpe_codec,
     collocations,
     decontamination,
+    finding_reviews,
     language_id,
     licenses,
     near_dedup,
@@ -85,3 +86,9 @@ def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to, as digests."""
     return bpe_codec.encoding_digests(_documents(spark, data_dir))
+
+
+def reviewed_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the secret scan on findings that people reviewed."""
+    ship_package(spark)
+    return finding_reviews.review_scan(read_table(spark, data_dir, "reviewed_files"), read_table(spark, data_dir, "finding_reviews"))

@@ -1,13 +1,14 @@
 """Finds credentials in texts; a random forest removes the false positives.
 
-Candidates are published key formats, every value assigned to a credential's
-name, and other long runs of key characters with a digit in them. Each is
+Candidates are published key formats, blocks of keys, passwords in the
+addresses of services, every value assigned to a credential's name, and other
+long runs of key characters with a digit in them. Each is
 described by its length, changes of character class, variety of characters, the
 share of it that is made of words the text uses elsewhere, its path and the words
 around it. The forest learns from labelled findings. Without any from
 reviewers, findings whose form or context settles the matter serve as labels:
-published key formats and quoted values assigned to a credential's name on one
-side; plain numbers, plain words, checksums and values without variety on the other.
+published key formats, private keys, and quoted or digit-bearing values assigned to a credential's name on one
+side; plain numbers, plain words, variables, checksums and values without variety on the other.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ REDACTED = "<SECRET>"
 
 _RUN = re.compile(r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![\w+/=\"'`-]))?")
 _KNOWN = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9a-zA-Z]{24,})(?![A-Za-z0-9])")
+#: Keys and certificates in their armour; whoever reads the name knows which of them are secret.
+_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z]+(?: [A-Z]+)*)-----(?:[A-Za-z0-9+/=\s\\:,.]|-(?!----))*+-----END \1-----")
+#: The password between user and host of an address.
+_LOGIN = re.compile(r"://[^\s/:@\"'`]*+:([^\s/@\"'`]++)@")
+_BEFORE_PASSWORD = re.compile(r"://[^\s/:@\"'`]*:$")
+#: What stands for a value that is elsewhere, and words joined to a name.
+_VARIABLE = re.compile(r"\$\{?\w[^}]*\}?|\{\{.*|<.*>|%\w+%")
+_NAME = re.compile(r"[^\W\d_]+(?:[_. -]+[^\W\d_]+)*")
 _SECRET_WORD = re.compile(r"token|secret|passw|api.?key|access.?key|private.?key|auth(?!or(?!i))|credential|bearer", re.I)
 #: A credential's name and its value: all between quotes, or else up to white space or a quote.
 _NAMED = re.compile(rf"(?:{_SECRET_WORD.pattern})[\w.-]*+[\"'`]?\]?[ \t]*(?:=>|:=|[=:])[ \t]*(?:(?:bearer|basic)[ \t]+)?"
@@ -51,14 +60,15 @@ FEATURES = ("length", "changes", "variety", "entropy", "digits", "upper", "dicti
 
 def spans_of(text: str) -> list[tuple[int, int]]:
     """``start, end`` of all candidates, in order and apart from each other."""
-    found = [m.span() for m in _KNOWN.finditer(text)]
-    known = 0
-    for m in _NAMED.finditer(text):
-        start, end = m.span(2 if m[2] else 3)
-        while known < len(found) and found[known][1] <= start:
-            known += 1
-        if text[start:end] != REDACTED and (known == len(found) or found[known][0] >= end):
-            found.insert(known, (start, end))
+    found: list[tuple[int, int]] = []
+    for spans in ((m.span() for m in _KEY_BLOCK.finditer(text)), (m.span() for m in _KNOWN.finditer(text)),
+                  (m.span(1) for m in _LOGIN.finditer(text)), (m.span(2 if m[2] else 3) for m in _NAMED.finditer(text))):
+        known = 0
+        for start, end in spans:
+            while known < len(found) and found[known][1] <= start:
+                known += 1
+            if text[start:end] != REDACTED and (known == len(found) or found[known][0] >= end):
+                found.insert(known, (start, end))
     gaps = zip([0, *(end for _, end in found)], [*(start for start, _ in found), len(text)])
     runs = [m.span() for a, b in gaps for m in _RUN.finditer(text, a, b) if any(map(m[0].__contains__, "0123456789"))]
     return sorted(found + runs)
@@ -77,16 +87,24 @@ def candidates(text: str | None, path: str | None = None) -> list[tuple[int, int
         before, after = text[max(0, start - 40) : start], text[end : end + 20]
         runs, counts, n = _RUNS.findall(value), Counter(value), len(value)
         entropy = -sum(c / n * math.log2(c / n) for c in counts.values())
+        block = _KEY_BLOCK.fullmatch(value)
+        private = block and "PRIVATE KEY" in block[1]
         features = [n, (len(runs) - 1) / n, len(counts) / n, entropy, digits / n, sum(map(str.isupper, value)) / n,
                     sum(len(r) for r in runs if r.lower() in words) / n, bool(_TEST_PATH.search(path or "")),
-                    bool(_SECRET_WORD.search(before)), bool(_HARMLESS_WORD.search(before)), bool(_ASSIGNED.search(before)),
+                    bool(private or not block and (_SECRET_WORD.search(before) or _BEFORE_PASSWORD.search(before))),
+                    bool(block and not private or _HARMLESS_WORD.search(before)), bool(_ASSIGNED.search(before)),
                     before[-1:] in ('"', "'", "`") and after[:1] == before[-1:]]
         named = features[8] and features[10] and not features[9]
         mixed = len(runs) > 1 and not re.search(r"\s", value)
         label = None
-        if _KNOWN.fullmatch(value) or named and features[11] and (n >= 20 and entropy >= 3 or n >= 8 and mixed and entropy >= 2.5):
+        if block:
+            # A block whose body is left out is no key.
+            label = int(bool(private and re.search(r"[A-Za-z0-9+/]{32}", value)))
+        elif _VARIABLE.fullmatch(value):
+            label = 0
+        elif _KNOWN.fullmatch(value) or named and (features[11] or digits) and (n >= 20 and entropy >= 3 or n >= 8 and mixed and entropy >= 2.5):
             label = 1
-        elif digits == n or features[9] and not features[8] or len(counts) <= min(6, n // 2) or value.isalpha() and not features[11]:
+        elif digits == n or features[9] and not features[8] or len(counts) <= min(6, n // 2) or _NAME.fullmatch(value) and not features[11]:
             label = 0
         found.append((start, end, [float(x) for x in features], label))
     return found
