@@ -5,6 +5,7 @@ import math
 import re
 
 import regex
+from avro_reader import decode_framed
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -82,5 +83,5 @@ def test_avro_round_trip(spark, rows):
     df = spark.createDataFrame(data, "id long, name string, email string, department string, modified timestamp")
     encoded = {r.id: bytes(r.value) for r in staff_ops.staff_to_messages(df).collect()}
     for i, n, e, d, ms in clean:
-        out = avro.decode_framed(encoded[i], staff_ops.STAFF_LAYOUT)
+        out = decode_framed(encoded[i], staff_ops.STAFF_LAYOUT)
         assert (out["id"], out["name"], out["email"], out["department"], out["modified"], out["reason"]) == (i, n, e, d, ms, None)
