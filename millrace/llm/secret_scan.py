@@ -131,18 +131,19 @@ def train_forest(findings: DataFrame, most: int = TRAINING_FINDINGS) -> list[tup
 
     With findings of one class only, or none, there is one leaf of that class, or of 0.
     """
-    # Both classes get half of the room, so that a common one can't crowd out the other.
-    taken = [findings.where(F.col("label") == y).orderBy(F.xxhash64("features"), "features").limit(most // 2) for y in (0.0, 1.0)]
-    rows = taken[0].unionByName(taken[1]).persist()
+    # Kept while they are selected from, so that the texts behind the findings are read once.
+    findings = findings.persist()
     try:
-        classes = [r["label"] for r in rows.select("label").distinct().collect()]
+        classes = [r["label"] for r in findings.select("label").distinct().collect()]
         if len(classes) < 2:
             return [(classes[0] if classes else 0.0,)]
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5)
-        model = forest.fit(rows.select(array_to_vector("features").alias("features"), "label"))
+        # Both classes get half of the room, so that a common one can't crowd out the other.
+        taken = [findings.where(F.col("label") == y).orderBy(F.xxhash64("features"), "features").limit(most // 2) for y in (0.0, 1.0)]
+        rows = taken[0].unionByName(taken[1]).select(array_to_vector("features").alias("features"), "label")
+        model = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5).fit(rows)
         return [_nodes(tree._java_obj.rootNode()) for tree in model.trees]
     finally:
-        rows.unpersist()
+        findings.unpersist()
 
 
 def forest_score(trees: list[tuple], features: list[float]) -> float:
