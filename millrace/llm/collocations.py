@@ -4,10 +4,11 @@ A word becomes a 64-bit code that holds a mark of its language, so texts of all
 are counted together, and a text is stored once as the codes of its words with 0 at
 each break. The mark also lets phrases be ranked before any word is spelt. Candidates are found level by level. A phrase is frequent only if both of its
 shorter phrases are, so a level only looks at places where those may be; hashed
-counts of what stands there leave candidates that miss no frequent phrase. The
-candidates go into double-array tries of bounded size. Each is broadcast in turn, and
-every place of a text enters it at once: an array of states takes one word after the
-other, and the states that are reached are counted. Sums over all tasks are exact.
+counts of what stands there leave candidates that miss no frequent phrase. One more
+reading of the texts sends the words at these places, each run once with its count, into shares by
+their first two words. Each share puts its candidates into double-array tries of bounded size, and
+all its runs enter a trie at once: an array of states takes one word after the
+other, and the states that are reached are counted. So the texts are read equally often for any number of candidates.
 """
 
 from __future__ import annotations
@@ -214,31 +215,43 @@ def _distinct_rows(rows: np.ndarray) -> np.ndarray:
     return rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]]
 
 
-def _candidates(marks: list, parts: int):
-    """The words of the phrases of two or more that pass the marks, in ``parts`` shares by their first two words.
+def _tallied_rows(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal rows brought together, and the sum of their counts. Rows whose hashes are equal may stay apart."""
+    keys = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        keys = _mixed(keys * _ODD + column)
+    order = np.argsort(keys)
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)])
+    return rows[first], np.add.reduceat(counts[order], first) if len(first) else np.empty(0, np.int64)
 
-    A task sends each phrase once, and none that begins a longer one it sends. A
-    share holds its different words in order, as steps, and the phrases as places among them, 0 after the last word.
+
+def _windows(marks: list, parts: int):
+    """The words at each place where a phrase of two or more passes the marks, as far as they pass, and how often they stand there.
+
+    They go into ``parts`` shares by their first two words. A
+    share holds its different words in order, as steps, and the windows as places among them, 0 after the last word.
     """
     longest = len(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = _Levels(marks)
-        held: list[np.ndarray] = []
+        held: tuple[list, list] = ([], [])
 
         def flush() -> pa.RecordBatch:
-            phrases = _distinct_rows(np.concatenate(held))
-            # In this order a phrase stands right before those that it begins.
-            begins = ((phrases[:-1] == phrases[1:]) | (phrases[:-1] == 0)).all(axis=1)
-            phrases = phrases[~np.append(begins, False)[: len(phrases)]]
-            share = _mixed(phrases[:, 0] * _ODD + phrases[:, 1]) % np.uint64(parts)
+            windows, counts = _tallied_rows(*map(np.concatenate, held))
+            share = _share(windows, parts)
+            order = np.argsort(share, kind="stable")
+            cuts = np.searchsorted(share[order], np.arange(parts + 1, dtype=np.uint64)).tolist()
             rows = []
-            for part in np.unique(share).tolist():
-                own = phrases[share == part]
-                words = np.unique(np.append(own, np.uint64(0)))
-                rows.append((part, _planes(np.diff(words)), _planes(np.searchsorted(words, own.T.reshape(-1)).astype(np.uint64))))
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    own = windows[order[a:b]]
+                    words = np.unique(np.append(own, np.uint64(0)))
+                    places = np.searchsorted(words, own.T.reshape(-1)).astype(np.uint64)
+                    rows.append((part, _planes(np.diff(words)), _planes(places), _planes(counts[order[a:b]])))
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))], ["part", "steps", "places"])
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), *[pa.binary()] * 3))], ["part", "steps", "places", "counts"])
 
         for codes in _runs(batches):
             depth = np.zeros(len(codes), np.int8)
@@ -246,29 +259,21 @@ def _candidates(marks: list, parts: int):
                 depth[: len(open_)][open_] = length
             at = np.flatnonzero(depth > 1)
             padded = np.append(codes, np.zeros(longest, np.uint64))
-            held.append(_distinct_rows(np.column_stack([np.where(depth[at] > i, padded[at + i], np.uint64(0)) for i in range(longest)])))
-            if sum(map(len, held)) > PHRASES_AT_ONCE:
+            found = np.column_stack([np.where(depth[at] > i, padded[at + i], np.uint64(0)) for i in range(longest)])
+            for kept, new in zip(held, _tallied_rows(found, np.ones(len(at), np.int64))):
+                kept.append(new)
+            if sum(map(len, held[0])) > PHRASES_AT_ONCE:
                 yield flush()
-                held.clear()
-        if held:
+                held = ([], [])
+        if held[0]:
             yield flush()
 
     return run
 
 
-def _distinct_phrases(longest: int):
-    """The phrases of a share and all their beginnings of two words or more, each once."""
-    def run(table: pa.Table) -> pa.Table:
-        found = []
-        for steps, places in zip(table["steps"].to_pylist(), table["places"].to_pylist()):
-            words = np.append(np.uint64(0), np.cumsum(_unplaned(steps), dtype=np.uint64))
-            found.append(words[_unplaned(places).astype(np.int64)].reshape(longest, -1).T)
-        phrases = _distinct_rows(np.concatenate(found))
-        heads = [np.where(np.arange(longest) < length, phrases[phrases[:, length] != 0], np.uint64(0)) for length in range(2, longest)]
-        phrases = _distinct_rows(np.concatenate([phrases, *heads]))
-        return pa.table({f"w{i}": np.ascontiguousarray(phrases[:, i]).view(np.int64) for i in range(longest)})
-
-    return run
+def _share(windows: np.ndarray, parts: int) -> np.ndarray:
+    """A share for each window, by its first two words: all windows that begin with a phrase are in the phrase's share."""
+    return _mixed(windows[:, 0] * _ODD + windows[:, 1]) % np.uint64(parts)
 
 
 class _Slots:
@@ -342,12 +347,16 @@ def double_array(phrases: np.ndarray) -> dict[str, np.ndarray]:
     return {"words": words, "base": base, "check": check, "states": states}
 
 
-def count_states(trie: dict[str, np.ndarray], codes: np.ndarray, longest: int) -> np.ndarray:
-    """How often each state is reached from all places of ``codes``, after two words or more."""
+def count_states(trie: dict[str, np.ndarray], codes: np.ndarray, longest: int, times: np.ndarray | None = None) -> np.ndarray:
+    """How often each state is reached from all places of ``codes``, after two words or more.
+
+    A place counts as often as ``times`` says, once if it isn't given.
+    """
     words, base, check = trie["words"], trie["base"], trie["check"]
+    times = np.ones(len(codes), np.int64) if times is None else times
     ids = np.minimum(np.searchsorted(words, codes), len(words) - 1)
     ids = np.concatenate([np.where(words[ids] == codes, ids, -1), np.full(longest, -1)])
-    at = np.flatnonzero(ids >= 0)
+    at = np.flatnonzero((ids[: len(codes)] >= 0) & (times > 0))
     states = ids[at]
     counts = np.zeros(len(check), np.int64)
     for step in range(1, longest):
@@ -355,44 +364,43 @@ def count_states(trie: dict[str, np.ndarray], codes: np.ndarray, longest: int) -
         reached = base[states] + then
         on = (then >= 0) & (check[reached] == states)
         at, states = at[on], reached[on]
-        counts += np.bincount(states, minlength=len(check))
+        np.add.at(counts, states, times[at])
     return counts
 
 
-def _count(shared, longest: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
-        counts = np.zeros(len(trie["check"]), np.int64)
-        for codes in _runs(batches):
-            counts += count_states(trie, codes, longest)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["state", "n"])
+def _frequent_phrases(least: int, longest: int, most: int):
+    """The phrases of a share that occur ``least`` times or more, counted by tries of some ``most`` phrases."""
+    def run(table: pa.Table) -> pa.Table:
+        held: tuple[list, list] = ([], [])
+        for steps, places, counts in zip(*(table[c].to_pylist() for c in ("steps", "places", "counts"))):
+            words = np.append(np.uint64(0), np.cumsum(_unplaned(steps), dtype=np.uint64))
+            held[0].append(words[_unplaned(places).astype(np.int64)].reshape(longest, -1).T)
+            held[1].append(_unplaned(counts).view(np.int64))
+        windows, counts = _tallied_rows(*map(np.concatenate, held))
+        tries = -(-len(windows) // most)
+        group = _mixed(_mixed(windows[:, 0] + _ODD) + windows[:, 1]) % np.uint64(tries)
+        found, sums = [np.empty((0, longest), np.uint64)], [np.empty(0, np.int64)]
+        for own in (group == g for g in range(tries)):
+            if own.any():
+                heads = [np.where(np.arange(longest) < n, windows[own], np.uint64(0)) for n in range(2, longest + 1)]
+                phrases = _distinct_rows(np.concatenate(heads))
+                trie = double_array(phrases)
+                times = np.zeros((len(heads[0]), longest), np.int64)
+                times[:, 0] = counts[own]
+                f = count_states(trie, windows[own].reshape(-1), longest, times.reshape(-1))[trie["states"]]
+                found.append(phrases[f >= least])
+                sums.append(f[f >= least])
+        phrases = np.concatenate(found)
+        return pa.table({f"w{i}": np.ascontiguousarray(phrases[:, i]).view(np.int64) for i in range(longest)} | {"f": np.concatenate(sums)})
 
     return run
 
 
-def _build_trie(key: tuple, table: pa.Table) -> pa.Table:
-    from io import BytesIO
-
-    names = [c for c in table.column_names if c != "shard"]
-    phrases = np.column_stack([table[c].to_numpy() for c in names]).view(np.uint64)
-    trie = double_array(phrases)
-    states = trie.pop("states")
-    np.savez(out := BytesIO(), **trie)
-    # One row more holds the trie itself.
-    columns = {"shard": np.full(len(phrases) + 1, key[0].as_py()), "state": np.append(states, -1)}
-    columns |= {c: np.append(table[c].to_numpy(), 0) for c in names}
-    return pa.table(columns | {"trie": pa.array([None] * len(phrases) + [out.getvalue()], pa.binary())})
-
-
 def phrase_counts(codes: DataFrame, words: int, least: int, longest: int) -> DataFrame:
     """``w``, the codes of the words, and ``f`` for each word and phrase that ``codes`` holds ``least`` times or more.
 
     ``words`` is the number of all words; it decides how many shares the hashes are summed in.
     """
-    from io import BytesIO
-
-    spark = codes.sparkSession
     parts = words // HASHES_AT_ONCE + 16
     marks, single = [], None
     while len(marks) < longest:
@@ -402,29 +410,12 @@ def phrase_counts(codes: DataFrame, words: int, least: int, longest: int) -> Dat
         marks.append(_marked(seen))
     names = [f"w{i}" for i in range(longest)]
     columns = ", ".join(f"{c} long" for c in names)
-    candidates = written(codes.mapInArrow(_candidates(marks, parts), "part long, steps binary, places binary").groupBy("part").applyInArrow(
-        _distinct_phrases(longest), columns), "candidates")
-    shards = max(-(-candidates.count() // TRIE_PHRASES), 1)
-    # A phrase and its beginnings have the same first two words.
-    tries = written(candidates.withColumn("shard", F.pmod(F.xxhash64("w0", "w1"), F.lit(shards))).groupBy("shard").applyInArrow(
-        _build_trie, f"shard long, state long, {columns}, trie binary"), "tries")
-    single = single.select(F.array("h").alias("w"), F.col("n").alias("f"))
-    counted = None
-    for shard in range(shards):
-        row = tries.where((F.col("shard") == shard) & (F.col("state") == -1)).select("trie").first()
-        if row is None:
-            continue
-        shared = spark.sparkContext.broadcast(dict(np.load(BytesIO(row["trie"]))))
-        sums = codes.mapInArrow(_count(shared, longest), "state long, n long").groupBy("state").agg(F.sum("n").alias("f"))
-        part = written(sums.where(F.col("f") >= least).withColumn("shard", F.lit(shard).cast("long")), "counts")
-        shared.destroy()
-        counted = part if counted is None else counted.unionByName(part)
+    counted = written(codes.mapInArrow(_windows(marks, parts), "part long, steps binary, places binary, counts binary").groupBy("part").applyInArrow(
+        _frequent_phrases(least, longest, TRIE_PHRASES), f"{columns}, f long"), "counts")
     for m in marks:
         m.destroy()
-    if counted is None:
-        return single
-    return single.unionByName(tries.where("state >= 0").join(counted, ["shard", "state"]).select(
-        F.filter(F.array(*names), lambda c: c != 0).alias("w"), "f"))
+    return single.select(F.array("h").alias("w"), F.col("n").alias("f")).unionByName(
+        counted.select(F.filter(F.array(*names), lambda c: c != 0).alias("w"), "f"))
 
 
 def _leading(phrases: DataFrame, langs: DataFrame, most: int) -> DataFrame:

@@ -47,6 +47,20 @@ def test_phrases_equal_a_full_count(make_docs, monkeypatch, trie_phrases):
     assert len({r[0] for r in want}) == 3 and sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_texts_are_read_equally_often_for_any_number_of_tries(make_docs, monkeypatch):
+    rng = random.Random(5)
+    docs = make_docs({i: " ".join(rng.choice("abcdefgh") for _ in range(80)) for i in range(60)})
+    table, reads = type(docs), []
+    map_texts = table.mapInArrow
+    monkeypatch.setattr(table, "mapInArrow", lambda *args, **kwargs: reads.append(1) or map_texts(*args, **kwargs))
+    found = []
+    for most in (1 << 19, 10):
+        monkeypatch.setattr(collocations, "TRIE_PHRASES", most)
+        found.append((sorted(map(tuple, mine_phrases(docs, least=5, most=20).collect())), len(reads)))
+        reads.clear()
+    assert found[0] == found[1] and len(found[0][0]) == 20
+
+
 def test_ranks_of_languages_with_one_mark(make_docs):
     twin = next(name for i in range(10**6) if lang_mark(name := f"x{i}") == lang_mark("en"))
     rng = random.Random(3)
@@ -73,3 +87,6 @@ def test_double_array_counts_its_phrases_alone():
     text = codes.tolist()
     want = [sum(text[i : i + k] == p[:k] for i in range(len(text) - k + 1)) for p in phrases.tolist() for k in [3 - (p[2] == 0)]]
     assert counts[trie["states"]].tolist() == want and counts.sum() == sum(want)
+    times = rng.integers(0, 4, len(codes))
+    want = [sum(n for i, n in enumerate(times.tolist()) if text[i : i + k] == p[:k]) for p in phrases.tolist() for k in [3 - (p[2] == 0)]]
+    assert count_states(trie, codes, 3, times)[trie["states"]].tolist() == want
