@@ -13,12 +13,16 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import batched
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,50 +44,92 @@ class WordIds:
 
     That gives the tokenizer's own ids as long as its tokens never span white
     space. A new word of plain Latin letters, then ASCII punctuation, skips the
-    tokenizer's normalising steps and goes to its merge table in lower case, if
-    that gives the same ids for a few probes.
+    tokenizer's normalising steps. Its parts go to the merge table in lower case,
+    many at once: the mark at the end of a word tells where each one's ids end.
+    This path is taken only if it gives the same ids for a few probes.
     """
 
     _PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-@\\[-`{-~]*)")
     _PROBES = ("Window,", "\u00c9tranger", "stra\u00dfe!!", "the.", "a", "d'accord", "internationalisation.,", "|", "of%%%", "a_")
 
     def __init__(self, tokenizer_path: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
+        self.merges = Tokenizer.from_file(tokenizer_path)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
-        self.plain = True
-        self.plain = all(self._new([w]) == {w: self._whole([w])[0]} for w in self._PROBES)
+        letters = {chr(c): to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        symbols = {*map(chr, range(0x21, 0x7F)), *"".join(letters.values())}
+        #: The character that stands for each byte of a text; spaces stay.
+        self.bytes = "".join({b: c for k, v in letters.items() for b, c in zip(k.encode(), v)}.get(b, chr(b)) for b in range(256))
+        mark, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.plain = bool(mark) and all(c in vocabulary and c + mark in vocabulary for c in symbols - set(map(chr, range(0x41, 0x5B))))
+        if self.plain:
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+            self.plain = all(self.new([w]) == {w: self._whole([w])[0]} for w in self._PROBES)
 
     def _whole(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _part(self, part: str) -> bytes:
-        if (ids := self.parts.get(part)) is None:
-            found = self.tokenizer.model.tokenize(part.translate(self.letters))
-            ids = self.parts[part] = np.array([t.id for t in found], "<u4").tobytes()
-        return ids
-
-    def _new(self, words: list[str]) -> dict[str, bytes]:
-        made, rest = {}, []
-        for word in words:
-            if self.plain and (m := self._PLAIN.fullmatch(word)):
-                made[word] = self._part(m[1].lower()) + self._part(m[2])
-            else:
-                rest.append(word)
-        return made | dict(zip(rest, self._whole(rest)))
+    def _learn(self, parts: list[str]) -> None:
+        """Remembers the ids of new parts of words."""
+        text = charmap_decode(" ".join(parts).encode(), "strict", self.bytes)[0]
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
+        data = ids.tobytes()
+        self.parts |= {part: data[i:j] for part, i, j in zip(parts, [0, *ends], ends)}
+
+    def new(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words that aren't known yet."""
+        plain, letters, signs, rest = [], [], [], words
+        if self.plain:
+            rest, match = [], self._PLAIN.fullmatch
+            for word in words:
+                if m := match(word):
+                    plain.append(word)
+                    letters.append(m[1].lower())
+                    signs.append(m[2])
+                else:
+                    rest.append(word)
+            if parts := list({*letters, *signs}.difference(self.parts)):
+                self._learn(parts)
+        ids = self.parts
+        made = {word: ids[a] + ids[b] for word, a, b in zip(plain, letters, signs)}
+        return made | dict(zip(rest, self._whole(rest))) if rest else made
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as little-endian 32-bit numbers."""
+        if len(self.known) > CACHE:
+            self.known, self.parts = {}, {"": b""}
+        known = self.known
+        known |= self.new([w for w in words if w not in known])
+        return [known[w] for w in words]
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Little-endian 32-bit ids of each text, followed by ``end``."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHE:
-            self.known, self.parts = {}, {"": b""}
-        self.known |= self._new(list({w for words in split for w in words}.difference(self.known)))
-        last, known = np.uint32(end).tobytes(), self.known
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)) + last, "<u4") for words in split]
+        return [np.append(ids, np.uint32(end)) for ids in ids_by_word(texts, self.ids)]
+
+
+def ids_by_word(texts: list[str], ids: Callable[[list[str]], list[bytes]]) -> list[np.ndarray]:
+    """Ids of each text, put together from those of its words. ``ids`` gets each different word once."""
+    split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+    words = split.flatten().dictionary_encode()
+    found = pa.array(ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+    _, offsets, data = found.buffers()
+    at = np.frombuffer(offsets, np.int64, len(found) + 1)[split.offsets.to_numpy()] // 4
+    every = np.frombuffer(data or b"", "<u4", int(at[-1]))
+    return [every[i:j] for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
+
+
+@lru_cache(1)
+def _word_ids(path: str) -> WordIds:
+    """The encoder of a Python worker, which keeps it from task to task."""
+    return WordIds(path)
 
 
 def fullest(counts: dict[int, int], capacity: int = WINDOW) -> dict[int, int]:
@@ -191,14 +237,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end: int
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordIds(path), _Packer(TaskContext.get().partitionId() << 40)
+        encoder, packer = _word_ids(path), _Packer(TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for part in slices(batch, 1, 1 << 20):
-                ids, texts = part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, tokens in zip(ids, encoder.encode(texts, end)):
-                    packer.add(doc_id, tokens)
-                packer.pack(POOL)
-                yield packer.batch()
+            for parts in batched(slices(batch, 1, 1 << 20), 4):  # words that several parts share are looked up once
+                tokens = iter(encoder.encode([t or "" for part in parts for t in part.column(1).to_pylist()], end))
+                for part in parts:
+                    for doc_id in part.column(0).to_pylist():
+                        packer.add(doc_id, next(tokens))
+                    packer.pack(POOL)
+                    yield packer.batch()
         packer.finish()
         yield packer.batch()
 

@@ -175,3 +175,15 @@ def test_low_percentile_of_ties_and_no_scores(spark):
         found = quality.low_percentile(spark.createDataFrame([(x,) for x in scores], "score double"), share)
         assert found == pytest.approx(np.quantile(scores, share))
     assert quality.low_percentile(spark.createDataFrame([], "score double"), 0.1) is None
+
+
+def test_each_different_word_is_looked_up_once_for_many_texts():
+    asked = []
+
+    def ids(words):
+        asked.extend(words)
+        return [np.array([ord(c) for c in w], "<u4").tobytes() for w in words]
+
+    made = token_packing.ids_by_word(["b ab\nb", "", "ab  é"], ids)
+    assert sorted(asked) == ["", "ab", "b", "é"]
+    assert ["".join(map(chr, x)) for x in made] == ["babb", "", "abé"]
