@@ -25,23 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.common import slices
+from millrace.llm.token_packing import WordIds, ids_by_word
 
 #: Characters from which a word is cut in halves, and which no part exceeds.
 LONG = 4096
-#: Words whose ids a task remembers.
-CACHE = 300_000
-#: Text that is encoded at once: enough to keep the tokenizer's threads busy.
-TEXT_BYTES = 1 << 20
 
 
 class Codec:
     """Ids of texts, and texts of ids, as the tokenizer in the file ``path`` gives them without special tokens around."""
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.path, self.tokenizer = path, Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.path, self.words = path, WordIds(path)
+        self.tokenizer = self.words.tokenizer
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
 
     @cached_property
@@ -105,18 +100,13 @@ class Codec:
                     ids += self.merge_word(word)
         return np.array(ids, "<u4").tobytes()
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        short = iter(self.words.ids([w for w in words if len(w) <= LONG]))
+        return [next(short) if len(w) <= LONG else self._unsplit(w) for w in words]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHE:
-            self.known = {}
-        new = list({w for words in split for w in words}.difference(self.known))
-        short = [w for w in new if len(w) <= LONG]
-        made = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        self.known |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(short, made)}
-        long = {w: self._unsplit(w) for w in new if len(w) > LONG}
-        ids = (long | self.known if long else self.known).__getitem__
-        return [np.frombuffer(b"".join(map(ids, words)), "<u4") for words in split]
+        return ids_by_word(texts, self._word_ids)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, special tokens included."""
@@ -140,7 +130,7 @@ def _map_encoded(docs: DataFrame, path: str | None, schema: str, make: Callable[
         codec = _codec(path)
         row = make(codec)
         for batch in batches:
-            for part in slices(batch, 1, TEXT_BYTES):
+            for part in slices(batch, 1):
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 made = [row(doc_id, ids, codec.decode(ids)) for doc_id, ids in zip(part.column(0).to_pylist(), codec.encode(texts))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], fields)

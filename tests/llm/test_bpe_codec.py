@@ -33,3 +33,12 @@ def test_documents_and_their_digests(make_docs, tokenizer_dir):
         assert r.ids_sha256 == sha256(" ".join(map(str, rows[r.doc_id].ids)).encode()).hexdigest()
         assert r.decoded_sha256 == sha256(rows[r.doc_id].decoded.encode()).hexdigest()
     assert bpe_codec.encoding_digests(make_docs({})).count() == 0
+
+
+def test_plain_words_skip_the_normalising_steps(tokenizer_dir):
+    codec = bpe_codec.Codec(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    library = codec.tokenizer
+    texts = ["Plain words, \u00c9tranger again!! and again!!", "again, plain%%%"]
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    codec.tokenizer = codec.words.tokenizer = None  # any use of the whole tokenizer fails
+    assert [ids.tolist() for ids in codec.encode(texts)] == want
