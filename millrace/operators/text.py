word_index: tokenize lines once and join the vocabulary without moving the counts

Symptom: Building the search index shuffled far more data than the text lines hold, and tokenized every line twice.
Evidence: On 1.6 million lines (0.06 GB), two stages each read all lines and split them into words; the counts were then shuffled by word for a join, and again by range for the index. 565 MB shuffle written, 774 MB read, 1,387 task seconds a GB.
Fix: The counts per word and file are written once, then the vocabulary with its file counts. Spark so knows the vocabulary's size: up to the broadcast limit it joins without shuffling the counts, beyond it by merging both sides.
Effect: at 1 GB of input CPU 1100 -> 888 s, shuffle 6.48 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.69 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 6247 -> 3846 s, shuffle 51.25 -> 32.68 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 11.26 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1157 -> 769 s, shuffle 6.48 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.69 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import initial, initial_between, lower_word, raw_tokens
+from millrace.session import new_work_dir
 
 
 def words(df: DataFrame, text: str = "value") -> DataFrame:
@@ -90,14 +91,19 @@ def word_index(lines: DataFrame) -> DataFrame:
 
     The weight is the occurrences times the logarithm of all files over those
     that hold the word. Copies of a line (``path, line_no``) count once.
+    The counts are written before their words are: lines are tokenized once, and
+    Spark knows the vocabulary's size when it plans the join. Up to its broadcast
+    limit the counts stay where they are, beyond it both sides are shuffled.
     """
+    spark, work = lines.sparkSession, new_work_dir(lines.sparkSession, "word-counts")
     unique = lines.dropDuplicates(["path", "line_no"])
     files = unique.agg(F.countDistinct("path").alias("files"))
-    counts = tokenize(unique, "value", keep=("path", "line_no")).groupBy("word", "path").agg(
-        F.count("*").alias("n"), F.min("line_no").alias("first_line"))
-    spread = counts.groupBy("word").agg(F.count("*").alias("held"))
+    tokenize(unique, "value", keep=("path", "line_no")).groupBy("word", "path").agg(
+        F.count("*").alias("n"), F.min("line_no").alias("first_line")).write.parquet(f"{work}/counts")
+    counts = spark.read.parquet(f"{work}/counts")
+    counts.groupBy("word").agg(F.count("*").alias("held")).write.parquet(f"{work}/words")
     weight = F.col("n") * F.log(files.scalar() / F.col("held"))
-    return counts.join(spread, "word").select("word", "path", "n", "first_line", weight.alias("weight"))
+    return counts.join(spark.read.parquet(f"{work}/words"), "word").select("word", "path", "n", "first_line", weight.alias("weight"))
 
 
 def word_pairs(df: DataFrame, text: str = "value") -> DataFrame:

@@ -157,6 +157,26 @@ def test_word_index_counts_files_and_lines(spark):
                    ("owl", "q"): (1, 5, round(math.log(1.5), 9))}
 
 
+def test_word_index_tokenizes_once_and_leaves_counts_in_place(spark):
+    lines = [("p", 1, "Fox fox owl"), ("p", 1, "Fox fox owl"), ("p", 2, None), ("q", 5, "OWL"), ("r", 1, "")]
+    frame = spark.createDataFrame(lines, "path string, line_no long, value string")
+
+    def planned():
+        index = ops.word_index(frame)
+        return index._jdf.queryExecution().sparkPlan().toString(), sorted(map(tuple, index.collect()))
+
+    plan, rows = planned()
+    assert "regexp_extract_all" not in plan and "BroadcastHashJoin" in plan
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "10")  # less than any vocabulary: both sides are shuffled
+    try:
+        plan, merged = planned()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" in plan and merged == rows and len(rows) == 3
+
+
 def test_set_phrases_equal_direct_counts(spark):
     import math
     import random
