prediction_drift: check the vectors after parsing, not by parsing again

Symptom: The daily mix of predictions took many times the CPU that parsing and scoring its messages needs.
Evidence: The scorer drops incomplete vectors with a filter. Spark pushed it below the parsing steps with their expressions copied in, so each message's JSON and its 784 numbers were read several times in the filter and once more after it. 6,052 messages took 4,921 task seconds a GB (JVM 4,677, Python 24, GC 129).
Fix: The parsed rows reach the scorer as generated rows, as in the other scoring jobs, so the filter reads the finished vector.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 232 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3766 -> 403 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 311 -> 25 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 891 -> 195 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 70 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -284,7 +284,9 @@ def daily_predictions(messages: DataFrame, loader, dim: int) -> DataFrame:
     checked = records.checked_requests(records.request_rows(messages, keep=("timestamp",)), dim)
     day = F.to_date(F.date_trunc("day", "timestamp"))
     usable = F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), dim))
-    rows = checked.select(F.struct(day.alias("day"), F.col("reason").isNull().alias("scored")).alias("key"), usable.alias("features"))
+    key = F.struct(day.alias("day"), F.col("reason").isNull().alias("scored"))
+    # All rows, taken this way so that the scorer's check of the vectors doesn't parse each message again.
+    rows = records.rows_where(checked, F.lit(True), [key.alias("key"), usable.alias("features")])
     scores = scoring.batch_score(rows, loader, dim)
     best = F.array_max("scores")
     digits = scores.select("key.day", F.when(F.col("key.scored"), F.array_position("scores", best) - 1).cast("int").alias("digit"),
