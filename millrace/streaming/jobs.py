score_via_topic: read, parse and answer each micro-batch in one pass

Symptom: The streaming scorer read and parsed part of its requests twice within one micro-batch.
Evidence: Scores and rejected requests were written from two branches over one cached table. Both filled that cache at the same time, so executors repeated each other's work: with 9,758 requests, a second stage read 4,897 of them again. 27 MB shuffle written but 34 MB read, 2,288 task seconds a GB.
Fix: Rejected requests pass the model as zero vectors beside the others, so one branch makes all answers. The cache holds these short answers instead of whole requests with their vectors.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 683 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 0.78 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3315 -> 2634 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 31.26 -> 4.66 GB, longest task 37 -> 46 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 846 -> 638 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 0.78 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -172,25 +172,29 @@ def score_stream(requests: DataFrame, location: str, checkpoint: str, loader, di
     """Streaming scoring: requests from a topic, JSON scores to ``out_topic``.
 
     Rejected requests go to ``quarantine_topic`` as they came, keyed by the reason.
-    Each request is parsed once, and a replayed micro-batch adds nothing. Which
-    messages were handled is kept beside the checkpoint's own files, one bit each.
+    They pass the model as zero vectors, so that one pass over a micro-batch reads,
+    parses and answers all requests; only the answers are kept until they are
+    published. A replayed micro-batch adds nothing. Which messages were handled is
+    kept beside the checkpoint's own files, one bit each.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = SeenMessages(batch.sparkSession, f"{checkpoint}/seen", message_id(batch))
-        checked = records.checked_requests(records.request_rows(seen.unseen(batch, batch_id)), dim).persist()
+        checked = records.checked_requests(records.request_rows(seen.unseen(batch, batch_id)), dim)
+        request = F.struct(F.struct(*message_id(batch)).alias("id"), "key", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+        usable = F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), dim))
+        rows = records.rows_where(checked, F.lit(True), [request.alias("request"), usable.alias("features")])
+        scored = scoring.widen_scores(scoring.batch_score(rows, loader, dim, key="request"), key="key.key", keep=("key",))
+        valid = F.col("key.reason").isNull()
+        scores = F.encode(F.to_json(F.struct(*scoring.score_columns())), "UTF-8")
+        answers = scored.select(
+            "key.id", F.encode("key.reason", "UTF-8").alias("key"), F.when(valid, scores).otherwise(F.col("key.value")).alias("value"),
+            F.when(valid, F.lit(out_topic)).otherwise(F.lit(quarantine_topic)).alias("topic")).persist()
         try:
-            valid = checked.where("reason is null").select("key", "features")
-            names = scoring.score_columns()
-            outputs = scoring.widen_scores(scoring.batch_score(valid, loader, dim)).select(
-                F.lit(None).cast("binary").alias("key"), F.encode(F.to_json(F.struct(*names)), "UTF-8").alias("value"),
-                F.lit(out_topic).alias("topic"))
-            rejected = checked.where("reason is not null").select(
-                F.encode("reason", "UTF-8").alias("key"), "value", F.lit(quarantine_topic).alias("topic"))
-            topics.publish(outputs.unionByName(rejected), location, options=options, run=_batch_run(checkpoint, batch_id))
-            seen.add(checked, batch_id)
+            topics.publish(answers.drop("id"), location, options=options, run=_batch_run(checkpoint, batch_id))
+            seen.add(answers.select("id.*"), batch_id)
         finally:
-            checked.unpersist()
+            answers.unpersist()
 
     run_to_end(_start(requests, checkpoint, foreach=write, mode="append"))
 

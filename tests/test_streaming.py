@@ -39,7 +39,7 @@ def test_stream_to_kv_equals_batch(spark, folders):
 
 
 def _envelopes(spark, rows):
-    return spark.createDataFrame([(None, bytearray(v), t, p, o, ts) for v, t, p, o, ts in rows], ENVELOPE)
+    return spark.createDataFrame([(None, v if v is None else bytearray(v), t, p, o, ts) for v, t, p, o, ts in rows], ENVELOPE)
 
 
 def test_copy_topic_resumes_without_repeats(spark, folders):
@@ -89,6 +89,30 @@ def test_score_stream_matches_batch_scoring(spark, folders, tmp_path):
     assert topics.read_topics(spark, out, ["digit_requests_rejected"]).count() == 2
 
 
+def test_score_stream_answers_all_requests_in_one_pass(spark, folders, tmp_path, monkeypatch):
+    from millrace.sources import topics
+
+    src, _, ckpt = folders
+    out, plans, publish = str(tmp_path / "topics"), [], topics.publish
+
+    def planned(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        publish(df, *args, **kwargs)
+
+    monkeypatch.setattr(topics, "publish", planned)
+    # Made-up requests: one that can be scored, and one of each kind that can't.
+    values = [b'{"key": 1, "image": "0,1"}', b'{"key": 2, "image": "1"}', b'{"key": 3, "image": "1,x"}',
+              b'{"image": "0,0"}', b'{"key": 5}', b"\xff", None]
+    _envelopes(spark, [(v, "req", 0, i, T0) for i, v in enumerate(values + values[:2])]).write.parquet(str(src / "p0"))
+    _envelopes(spark, [(v, "req", 0, i, T0) for i, v in enumerate(values)]).write.parquet(str(src / "p1"))
+    jobs.score_stream(_stream(spark, src, ENVELOPE), out, ckpt, scoring.FixedModelLoader(2), 2)
+    assert [p.count("InMemoryRelation") for p in plans] == [1] * len(plans) and plans
+    rejected = {(bytes(r.key).decode(), r.value and bytes(r.value)) for r in topics.read_topics(spark, out, ["digit_requests_rejected"]).collect()}
+    assert rejected == {("width", values[1]), ("number", values[2]), ("key", values[3]), ("image", values[4]), ("corrupt", values[5]), ("key", None)}
+    scores = topics.read_topics(spark, out, ["digit_scores"]).collect()
+    assert len(scores) == 2 and all(r.key is None for r in scores)
+
+
 def test_compacted_log_reads_the_same(spark, folders):
     from millrace.streaming.sinks import compact_keyed_log, read_keyed_log
 
